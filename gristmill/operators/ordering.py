@@ -41,12 +41,39 @@ def _bucket_count(n: int, rows_per_bucket: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
 
 
-def bucket_column(df: DataFrame, first: str, n: int, *, uniform: bool = False,
+def _struct_bucket(df: DataFrame, cols: Sequence[str], n: int, b: int) -> tuple[Column, int]:
+    """Buckets over a composite key: sampled bounds compared as structs, so one hot
+    leading value can still be cut into several buckets."""
+    frac = min(1.0, b * SAMPLE_PER_BUCKET / max(n, 1))
+    sample = sorted(tuple(r) for r in df.select(*cols).sample(False, frac, seed=11).collect()
+                    if all(v is not None for v in r))
+    if not sample:
+        return F.lit(0), 1
+    picks = sorted(set(sample[min(len(sample) - 1, (i * len(sample)) // b)] for i in range(1, b)))
+    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+    bounds = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(f"k{i}") for i, (c, v) in
+                         enumerate(zip(cols, t))]) for t in picks]
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= bounds[mid], tree(lo, mid)).otherwise(tree(mid + 1, hi))
+
+    return tree(0, len(bounds)), len(bounds) + 1
+
+
+def bucket_column(df: DataFrame, first, n: int, *, uniform: bool = False,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
-    """A bucket expression over the leading order column, and the number of buckets."""
+    """A bucket expression over the leading order column (or all order columns when a
+    list is given), and the number of buckets."""
     b = _bucket_count(n, rows_per_bucket)
     if b == 1:
         return F.lit(0), 1
+    if not isinstance(first, str):
+        if len(first) > 1 and not uniform:
+            return _struct_bucket(df, list(first), n, b)
+        first = first[0]
     if uniform:
         return F.least(F.floor(F.col(first) * b).cast("int"), F.lit(b - 1)), b
     if isinstance(df.schema[first].dataType, NumericType):
@@ -68,13 +95,17 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def prefix_sum(df: DataFrame, order: Sequence[str], weight: str | None, name: str, *,
-               uniform: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               uniform: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
+               composite: bool = False) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows strictly before each row in ``order``.
 
     With ``weight=None`` every row weighs 1, which gives the 0-based position.
+    With ``composite`` buckets are cut on the whole order key, for inputs where
+    one leading value (one file, one system) may hold a large share of rows.
     """
     n = df.count()
-    bucket, nb = bucket_column(df, order[0], n, uniform=uniform, rows_per_bucket=rows_per_bucket)
+    lead = list(order) if composite else order[0]
+    bucket, nb = bucket_column(df, lead, n, uniform=uniform, rows_per_bucket=rows_per_bucket)
     tagged = df.withColumn(_BUCKET, bucket)
     w_expr = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
     if nb == 1:
@@ -93,9 +124,10 @@ def prefix_sum(df: DataFrame, order: Sequence[str], weight: str | None, name: st
 
 
 def row_index(df: DataFrame, order: Sequence[str], name: str = "position", *,
-              uniform: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+              uniform: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET, composite: bool = False) -> DataFrame:
     """Add a 0-based global position by ``order`` (which must be a total order)."""
-    return prefix_sum(df, order, None, name, uniform=uniform, rows_per_bucket=rows_per_bucket)
+    return prefix_sum(df, order, None, name, uniform=uniform, rows_per_bucket=rows_per_bucket,
+                      composite=composite)
 
 
 def first_k_flag(df: DataFrame, order: Sequence[str], k: int, name: str, *,
