@@ -199,3 +199,16 @@ def limit_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str], n
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(*_order_cols(order)))
     return (df.withColumn("__rn", rn).where(F.col("__rn") <= n)
             .withColumn(position, (F.col("__rn") - 1).cast("int")).drop("__rn"))
+
+
+def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """0-based position of each row within its group by ``order``.
+
+    Computed as a global position over (group, order) cut into composite-key
+    buckets, minus the group's first position, so a group holding a large share
+    of rows is still numbered by many tasks.
+    """
+    indexed = row_index(df, [*group, *order], "_gpos", composite=True)
+    starts = indexed.groupBy(*group).agg(F.min("_gpos").alias("_gstart"))
+    return (indexed.join(starts, list(group))
+            .withColumn(name, F.col("_gpos") - F.col("_gstart")).drop("_gpos", "_gstart"))
