@@ -168,12 +168,16 @@ WITH s AS (
 RIDE_TIME_SPLIT_SQL = _SPLIT_SQL + "SELECT instant, system_id, split FROM sp"
 
 RIDE_SCALING_STATISTICS_SQL = _SPLIT_SQL + """
-SELECT "column", avg(v) AS mean, stddev_samp(v) AS std FROM (
-  UNPIVOT (SELECT temp::DOUBLE AS temp, hum::DOUBLE AS hum, windspeed::DOUBLE AS windspeed,
-                  casual::DOUBLE AS casual, registered::DOUBLE AS registered, cnt::DOUBLE AS cnt
-           FROM sp WHERE split = 'train')
-  ON temp, hum, windspeed, casual, registered, cnt INTO NAME "column" VALUE v
-) GROUP BY "column"
+SELECT n."column", a.mean, a.std
+FROM (VALUES ('temp'), ('hum'), ('windspeed'), ('casual'), ('registered'), ('cnt')) n("column")
+LEFT JOIN (
+  SELECT "column", avg(v) AS mean, stddev_samp(v) AS std FROM (
+    UNPIVOT (SELECT temp::DOUBLE AS temp, hum::DOUBLE AS hum, windspeed::DOUBLE AS windspeed,
+                    casual::DOUBLE AS casual, registered::DOUBLE AS registered, cnt::DOUBLE AS cnt
+             FROM sp WHERE split = 'train')
+    ON temp, hum, windspeed, casual, registered, cnt INTO NAME "column" VALUE v
+  ) GROUP BY "column"
+) a USING ("column")
 """
 
 RIDE_BATCHES_SQL = """

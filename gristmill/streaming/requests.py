@@ -33,18 +33,25 @@ def validation_status(content_type: Column, body: Column) -> tuple[Column, Colum
     return status, F.when(status == "ok", raw)
 
 
-def validate_requests(requests: DataFrame, horizon: str = RETRY_HORIZON) -> DataFrame:
+def validate_requests(requests: DataFrame, horizon: str | None = RETRY_HORIZON) -> DataFrame:
     """One row per request (request_id, received_at, status, text).
 
     Retries are exact copies, so they share ``received_at``; keying the
     deduplication on it lets the watermark evict state once no copy can arrive.
-    The watermark runs on a zoned copy of the arrival time, in the session zone.
+    ``received_at`` is the arrival time, so files come in its order; a request
+    older than the watermark (``horizon`` behind the newest arrival) would be
+    dropped as late. With ``horizon=None`` every id is kept in state instead,
+    which is exact for any arrival order at the cost of state that grows with
+    the number of distinct requests.
     """
     status, text = validation_status(F.col("content_type"), F.col("body"))
-    return (requests.withColumn("__arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("__arrival", horizon)
-            .dropDuplicates(["request_id", "__arrival"])
-            .select("request_id", "received_at", status.alias("status"), text.alias("text")))
+    if horizon is None:
+        deduped = requests.dropDuplicates(["request_id"])
+    else:
+        deduped = (requests.withColumn("__arrival", F.col("received_at").cast("timestamp"))
+                   .withWatermark("__arrival", horizon)
+                   .dropDuplicates(["request_id", "__arrival"]))
+    return deduped.select("request_id", "received_at", status.alias("status"), text.alias("text"))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -77,7 +84,8 @@ def _run(stream: DataFrame, sink, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-def run_validation(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str) -> None:
+def run_validation(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
+                   horizon: str | None = RETRY_HORIZON) -> None:
     """Validate the stream until all available files are processed.
 
     Accepted and rejected requests go to ``output_dir/requests/batch=<id>``;
@@ -88,7 +96,7 @@ def run_validation(spark: SparkSession, source: str, output_dir: str, checkpoint
         batch.where(F.col("status") != "ok").write.mode("overwrite").parquet(
             f"{output_dir}/quarantine/batch={batch_id}")
 
-    _run(validate_requests(request_stream(spark, source)), sink, checkpoint_dir, "request-validation")
+    _run(validate_requests(request_stream(spark, source), horizon), sink, checkpoint_dir, "request-validation")
 
 
 def score_request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None,
