@@ -20,6 +20,9 @@ from gristmill.functions.random import uniform
 from gristmill.operators.ordering import rank_within
 
 ROWS_PER_FIT_PARTITION = 1_000_000
+# Fits run at least this many tasks per pass even on small tables; a constant,
+# so the layout still depends on the data alone.
+MIN_FIT_PARTITIONS = 8
 
 
 def vector_stages(categorical: Sequence[str], numeric: Sequence[str], scale: bool = False,
@@ -65,7 +68,8 @@ def vector_feature_names(model: PipelineModel, categorical: Sequence[str], numer
 
 
 def canonical_layout(df: DataFrame, key: str, rows: int | None = None,
-                     rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+                     rows_per_partition: int = ROWS_PER_FIT_PARTITION,
+                     min_partitions: int = MIN_FIT_PARTITIONS) -> DataFrame:
     """Hash-partition by ``key`` into a count fixed by the row count, sorted by ``key``.
 
     MLlib samplers seed per partition, so a fit is only reproducible when the
@@ -73,7 +77,7 @@ def canonical_layout(df: DataFrame, key: str, rows: int | None = None,
     input happened to be split, and spreads rows evenly over the cluster.
     """
     n = df.count() if rows is None else rows
-    parts = max(1, math.ceil(n / rows_per_partition))
+    parts = max(min_partitions, math.ceil(n / rows_per_partition))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
