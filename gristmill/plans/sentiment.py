@@ -81,6 +81,13 @@ def review_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str |
     return scored
 
 
+def review_sentiment_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test rows, accuracy and clamped log loss of the saved pipeline (fitted first when no folder is given)."""
+    model = PipelineModel.load(model_dir or fit_sentiment(spark, data_dir))
+    test = review_corpus(spark, data_dir).where(F.col("split") == "test").select("path", "text", "label")
+    return sentiment_report(score_with_pipeline(model, test))
+
+
 def linear_weights(model: PipelineModel) -> tuple[list[str], list[float], float, int, list[str]]:
     """Vocabulary, weights, intercept, width and stop words of a saved sentiment pipeline."""
     cleaner, counts, lr = model.stages
