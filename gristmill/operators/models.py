@@ -20,9 +20,10 @@ from gristmill.functions.random import uniform
 from gristmill.operators.ordering import rank_within
 
 ROWS_PER_FIT_PARTITION = 1_000_000
-# Fits run at least this many tasks per pass even on small tables; a constant,
-# so the layout still depends on the data alone.
-MIN_FIT_PARTITIONS = 8
+# Tree ensembles do heavy work per pass and gain from at least this many tasks
+# even on small tables; iterative optimisers with cheap passes do better with
+# fewer. Either way the layout is a constant or a function of the data alone.
+FOREST_MIN_PARTITIONS = 8
 
 
 def vector_stages(categorical: Sequence[str], numeric: Sequence[str], scale: bool = False,
@@ -69,7 +70,7 @@ def vector_feature_names(model: PipelineModel, categorical: Sequence[str], numer
 
 def canonical_layout(df: DataFrame, key: str, rows: int | None = None,
                      rows_per_partition: int = ROWS_PER_FIT_PARTITION,
-                     min_partitions: int = MIN_FIT_PARTITIONS) -> DataFrame:
+                     min_partitions: int = 1) -> DataFrame:
     """Hash-partition by ``key`` into a count fixed by the row count, sorted by ``key``.
 
     MLlib samplers seed per partition, so a fit is only reproducible when the
