@@ -23,26 +23,35 @@ def argmax(c) -> Column:
     return (F.array_position(a, F.array_max(a)) - 1).cast("int")
 
 
+def _running_lse(a: Column) -> Column:
+    """One pass over the array keeping (max so far, sum of exp(x - max so far)).
+
+    Each step rescales the running sum when the maximum grows, so large logits
+    never overflow and no whole-array value is recomputed inside the loop.
+    """
+    init = F.struct(F.lit(float("-inf")).alias("m"), F.lit(0.0).alias("s"))
+
+    def step(acc, x):
+        m = F.greatest(acc["m"], x)
+        return F.struct(m.alias("m"), (acc["s"] * F.exp(acc["m"] - m) + F.exp(x - m)).alias("s"))
+
+    return F.aggregate(a, init, step, lambda acc: acc["m"] + F.log(acc["s"]))
+
+
 def log_sum_exp(c) -> Column:
-    """log(sum(exp(z))) computed as max + log(sum(exp(z - max))), so large logits never overflow."""
-    a = _arr(c)
-    m = F.array_max(a)
-    s = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return m + F.log(s)
+    """log(sum(exp(z))), computed stably in one pass."""
+    return _running_lse(_arr(c))
 
 
 def softmax_at(c, index) -> Column:
     """Softmax probability of entry ``index`` (0-based column or int)."""
     a = _arr(c)
-    m = F.array_max(a)
-    s = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
     idx = index if isinstance(index, Column) else F.lit(index)
-    return F.exp(F.get(a, idx) - m) / s
+    return F.exp(F.get(a, idx) - _running_lse(a))
 
 
 def softmax(c) -> Column:
-    """The whole softmax vector."""
+    """The whole softmax vector; the normaliser is computed once and paired with every entry."""
     a = _arr(c)
-    m = F.array_max(a)
-    s = F.aggregate(a, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
-    return F.transform(a, lambda x: F.exp(x - m) / s)
+    lse = F.array_repeat(_running_lse(a), F.size(a))
+    return F.zip_with(a, lse, lambda x, z: F.exp(x - z))

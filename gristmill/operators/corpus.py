@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-# Above this many entries a vocabulary is joined rather than inlined as a map literal.
+# Above this many entries a vocabulary is joined rather than broadcast.
 LITERAL_VOCAB_LIMIT = 200_000
 
 
@@ -46,19 +48,27 @@ def encode_and_pad(docs: DataFrame, vocab_rows: list[tuple[str, int]], tokens: s
     """First ``width`` tokens as vocabulary ids (unknown -> 1), right-padded with 0 to ``width``.
 
     ``length`` is min(token count, width). The vocabulary is bounded by its size
-    parameter, so it travels as one map literal and the encoding stays narrow:
-    no shuffle, no join.
+    parameter, so it is broadcast once per executor as a hash table and the
+    encoding stays narrow: no shuffle, no join, one lookup per token. (A map
+    literal would be scanned key by key for every token.)
     """
     if len(vocab_rows) > LITERAL_VOCAB_LIMIT:
-        raise ValueError("vocabulary too large to inline; use encode_by_join")
-    keys = [t for t, _ in vocab_rows]
-    vals = [int(i) for _, i in vocab_rows]
-    vmap = F.map_from_arrays(F.lit(keys).cast("array<string>"), F.lit(vals).cast("array<int>"))
-    head = F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, width)
-    mapped = F.transform(head, lambda t: F.coalesce(F.try_element_at(vmap, t), F.lit(unknown)))
-    n = F.size(head)
-    padded = F.concat(mapped, F.array_repeat(F.lit(pad), F.lit(width) - n))
-    return docs.withColumn(length, n.cast("int")).withColumn(ids, padded.cast("array<int>"))
+        raise ValueError("vocabulary too large to broadcast; use encode_by_join")
+    table = docs.sparkSession.sparkContext.broadcast({t: int(i) for t, i in vocab_rows})
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def encode(col: pd.Series) -> pd.Series:
+        vocab = table.value
+
+        def one(arr):
+            head = [] if arr is None else list(arr[:width])
+            out = [vocab.get(t, unknown) for t in head]
+            return out + [pad] * (width - len(out))
+
+        return col.map(one)
+
+    n = F.size(F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, width))
+    return docs.withColumn(length, n.cast("int")).withColumn(ids, encode(F.col(tokens)))
 
 
 def encode_by_join(long_tokens: DataFrame, vocab: DataFrame, key: str, pos: str = "pos",

@@ -6,6 +6,7 @@ class and rating live only in the path ``.../{train|test}/{pos|neg}/{n}_{rating}
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +98,10 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     corpus = review_corpus(spark, data_dir)
     tokens = corpus.select("path", "split", "label",
                            clean_tokens(F.coalesce("text", F.lit(""))).alias("tokens"))
-    vocab_rows = [(r.token, r.id) for r in review_vocabulary(spark, data_dir, size).collect()]
+    # Cleaning runs Python over every review; keep its result for the vocabulary and the encoding.
+    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = term_counts(tokens.where(F.col("split") == "train").select("path", "tokens"), key="path", tokens="tokens")
+    vocab_rows = [(r.token, r.id) for r in capped_vocabulary(counts, size=size).collect()]
     encoded = encode_and_pad(tokens, vocab_rows, tokens="tokens", width=width)
     out = encoded.select("path", "split", "label", "length", "ids")
     if export_dir is not None:
