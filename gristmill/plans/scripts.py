@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,7 @@ def script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("path", "line_no",
                     F.when(F.col("line_no") == F.col("_last"), punctuation_tokens("line"))
                     .otherwise(F.concat(punctuation_tokens("line"), F.array(F.lit(RETURN_TOKEN)))).alias("toks")))
-    toks = toks.withColumn("_n", F.size("toks"))
+    toks = toks.withColumn("_n", F.size("toks")).persist(StorageLevel.MEMORY_AND_DISK)
     placed = prefix_sum(toks, ["path", "line_no"], "_n", "_g", composite=True)
     starts = placed.groupBy("path").agg(F.min("_g").alias("_start"))
     placed = placed.join(starts, "path")
@@ -66,6 +67,8 @@ def _vocabulary(tokens: DataFrame) -> DataFrame:
                    F.min(F.struct(F.col("path").alias("fp"), F.col("pos").alias("fq"))).alias("_f"))
               .select("token", "n", (-F.col("n")).alias("_neg"), F.col("_f.fp").alias("_fp"),
                       F.col("_f.fq").alias("_fq")))
+    # One row per distinct token; numbering it takes several passes, so keep it rather than re-tokenise.
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = row_index(counts, ["_neg", "_fp", "_fq"], "_id")
     vocab = ranked.select("token", F.col("_id").cast("int").alias("id"), "n")
     size = counts.count()
