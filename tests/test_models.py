@@ -43,6 +43,8 @@ def test_forecast_does_not_depend_on_input_partitioning(spark, small_dir, tmp_pa
     assert first == second
     n_test = spark.read.parquet(f"{small_dir}/pump_test.parquet").count()
     assert len(first) == n_test
+    parts = sorted((tmp_path / "a").glob("part-*.csv"))
+    assert parts and all(p.read_text().splitlines()[0] == "id,status_group" for p in parts if p.read_text())
     assert {s for _, s in first} <= {"functional", "functional needs repair", "non functional"}
 
 

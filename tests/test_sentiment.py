@@ -24,8 +24,13 @@ def test_quality_reload_and_batches(spark, small_dir, tmp_path):
     diff = scored.join(again, "path").where(F.abs(F.col("probability") - F.col("q")) > 1e-12)
     assert diff.count() == 0
 
-    for size in (1, 7, 512):
-        batch = st.review_batch_scoring(spark, small_dir, model_dir=path, batch_size=size)
-        joined = batch.join(scored.select("path", F.col("prediction").alias("p")), "path")
-        assert joined.count() == scored.count()
-        assert joined.where(F.col("prediction") != F.col("p")).count() == 0
+    for size, split_bytes in ((1, None), (7, "16384"), (512, None)):
+        if split_bytes:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            batch = st.review_batch_scoring(spark, small_dir, model_dir=path, batch_size=size)
+            joined = batch.join(scored.select("path", F.col("prediction").alias("p")), "path").collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(joined) == scored.count()
+        assert all(r.prediction == r.p for r in joined)
