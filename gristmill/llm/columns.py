@@ -46,3 +46,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Hash slots of a filter table; it is broadcast, and never has more rows than this.
+SLOTS = 1 << 20
+
+
+def by_slot(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into rows whose ``column`` may be in ``ids`` and rows for which it is not, without a shuffle.
+
+    A later exact join then moves only the first part, which is small while ids are few.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
+    slots = F.broadcast(stored(ids.select(slot.alias("_slot")).distinct(), "slots"))
+    at = slot == F.col("_slot")
+    return df.join(slots, at, "left_semi"), df.join(slots, at, "left_anti")

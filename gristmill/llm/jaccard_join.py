@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.llm.columns import let, read_table, stored, words_of
+from gristmill.llm.columns import by_slot, let, read_table, stored, words_of
 from gristmill.llm.components import connected_components
 from gristmill.session import ship_package
 
@@ -97,22 +97,22 @@ def likely(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return left
 
 
-def _bucket_tree(names: list[str], values: np.ndarray, _: list, __: np.ndarray) -> list[tuple]:
+def _bucket_tree(nodes: list[int], values: np.ndarray, _: list, __: np.ndarray) -> list[tuple]:
     """Edges that join the classes of a bucket wherever a pair survives; pairs already joined are not compared."""
-    group = np.arange(len(names))
+    group = np.arange(len(nodes))
     edges = []
-    for i in range(len(names)):
+    for i in range(len(nodes)):
         others = np.flatnonzero(group != group[i])
         if not len(others):
             break
         for j in others[likely(values[i], values[others])].tolist():
             if group[j] != group[i]:
-                edges.append((names[i], names[j], 0))
+                edges.append((nodes[i], nodes[j], 0))
                 group[group == group[j]] = group[i]
     return edges
 
 
-def _verified_links(names: list[str], values: np.ndarray, sets: list[np.ndarray], side: np.ndarray) -> list[tuple]:
+def _verified_links(nodes: list[int], values: np.ndarray, sets: list[np.ndarray], side: np.ndarray) -> list[tuple]:
     """Exact links within a group: a tree of them, and for each class the number of its links.
 
     ``side`` tells the two blocks of a task apart; if there are two, only pairs across them are counted.
@@ -122,9 +122,9 @@ def _verified_links(names: list[str], values: np.ndarray, sets: list[np.ndarray]
     stops = np.cumsum(sizes)
     codes = np.split(codes, stops[:-1])
     across, here = len(np.unique(side)) > 1, np.zeros(int(max(c.max() for c in codes)) + 1, np.int32)
-    links, group, rows = np.zeros(len(names), np.int64), np.arange(len(names)), []
-    for i in range(len(names)):
-        later = np.arange(i + 1, len(names))
+    links, group, rows = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), []
+    for i in range(len(nodes)):
+        later = np.arange(i + 1, len(nodes))
         later = later[side[later] != side[i]] if across else later
         later = later[likely(values[i], values[later])] if len(later) else later
         if not len(later):
@@ -138,9 +138,9 @@ def _verified_links(names: list[str], values: np.ndarray, sets: list[np.ndarray]
         links[found] += 1
         for j in found.tolist():
             if group[j] != group[i]:
-                rows.append((names[i], names[j], 0))
+                rows.append((nodes[i], nodes[j], 0))
                 group[group == group[j]] = group[i]
-    return rows + [(names[i], names[i], int(n)) for i, n in enumerate(links.tolist()) if n]
+    return rows + [(nodes[i], nodes[i], int(n)) for i, n in enumerate(links.tolist()) if n]
 
 
 def _in_groups(rows: DataFrame, members: Column, work: Callable) -> DataFrame:
@@ -150,23 +150,23 @@ def _in_groups(rows: DataFrame, members: Column, work: Callable) -> DataFrame:
     are sorted by task key, so a worker only holds the classes of one at a time.
     """
     blocks = F.ceil(members / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("name"), F.col("_blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
     met = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     spread = (rows.withColumn("_blocks", blocks).withColumn("_own", own).withColumn("_met", met)
               .select(F.xxhash64("key", F.least("_own", "_met"), F.greatest("_own", "_met")).alias("task"),
-                      F.col("_own").alias("side"), "name", "values",
+                      F.col("_own").alias("side"), "node", "values",
                       *[c for c in ("own_shingles",) if c in rows.columns]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(held: list[pa.Table]) -> pa.RecordBatch:
             table = pa.concat_tables(held)
-            first = {n: i for i, n in reversed(list(enumerate(table["name"].to_pylist())))}
+            first = {n: i for i, n in reversed(list(enumerate(table["node"].to_pylist())))}
             table = table.take(sorted(first.values()))
             values = np.frombuffer(b"".join(table["values"].to_pylist()), "<u4").reshape(-1, VALUES)
             sets = [np.asarray(s.values) for s in table["own_shingles"]] if "own_shingles" in table.column_names else []
-            found = work(table["name"].to_pylist(), values, sets, table["side"].to_numpy())
+            found = work(table["node"].to_pylist(), values, sets, table["side"].to_numpy())
             a, b, n = zip(*found) if found else ((), (), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.string()), pa.array(b, pa.string()),
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                                                pa.array(n, pa.int64())], ["a", "b", "links"])
 
         held, task = [], None
@@ -186,7 +186,7 @@ def _in_groups(rows: DataFrame, members: Column, work: Callable) -> DataFrame:
 
     ship_package(rows.sparkSession)
     return (spread.repartition("task").sortWithinPartitions("task")
-            .mapInArrow(run, "a string, b string, links long"))
+            .mapInArrow(run, "a long, b long, links long"))
 
 
 def _with_values(classes: DataFrame) -> DataFrame:
@@ -212,27 +212,30 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links to other classes)."""
     signed = stored(_with_values(_named(docs)), "min-hashes")
     classes = stored(signed.where("values IS NOT NULL").groupBy("name").agg(
-        F.min("doc_id").alias("doc_id"), F.first("values").alias("values")), "text-classes")
+        F.min("doc_id").alias("doc_id"), F.first("values").alias("values"))
+        .withColumn("node", F.monotonically_increasing_id()), "text-classes")
     band = lambda b: F.xxhash64(b, F.call_function("substring", F.col("values"), b * (4 * BAND_VALUES) + 1,
                                                    F.lit(4 * BAND_VALUES)))
-    banded = classes.select("name", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("key"))
+    banded = classes.select("node", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("key"))
     # Buckets with the same members would find the same pairs, so one of them is enough.
-    full = (banded.groupBy("key").agg(F.count("*").alias("members"), F.min("name").alias("least"),
-                                      F.sum(F.shiftright(F.xxhash64("name"), 20)).alias("mark")).where("members > 1")
+    full = (banded.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("least"),
+                                      F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("mark")).where("members > 1")
             .groupBy("members", "least", "mark").agg(F.min("key").alias("key")).select("key", "members"))
-    pairs = banded.join(stored(full, "buckets"), "key").join(classes.select("name", "values"), "name")
-    groups = stored(connected_components(_in_groups(pairs, F.col("members"), _bucket_tree)), "candidate-groups")
+    pairs = stored(banded.join(stored(full, "buckets"), "key"), "bucket-members")
+    compared = by_slot(classes.select("node", "values"), pairs, "node")[0].join(pairs, "node")
+    groups = stored(connected_components(_in_groups(compared, F.col("members"), _bucket_tree)), "candidate-groups")
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").select(
-        F.col("node").alias("name"), F.col("component").alias("key"), "members")
-    chosen = stored(sized.join(classes, "name"), "candidates")
-    again = _named(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")).drop("doc_id")
+        "node", F.col("component").alias("key"), "members")
+    chosen = stored(by_slot(classes, sized, "node")[0].join(sized, "node"), "candidates")
+    texts = by_slot(docs.select("doc_id", "text"), chosen, "doc_id")[0]
+    again = _named(texts).drop("doc_id")
     links = stored(_in_groups(chosen.drop("doc_id").join(again, "name"), F.col("members"), _verified_links), "links")
-    counted = links.where("a = b").groupBy(F.col("a").alias("name")).agg(F.sum("links").alias("n_links"))
-    linked = counted.join(connected_components(links.where("a != b").select("a", "b"))
-                          .withColumnRenamed("node", "name"), "name")
+    counted = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
+    linked = (counted.join(connected_components(links.where("a != b").select("a", "b")), "node")
+              .join(chosen.select("node", "name"), "node").select("name", "component", "n_links"))
+    group = F.coalesce(F.col("component").cast("string"), F.col("name"))
     return signed.join(stored(linked, "linked-classes"), "name", "left").select(
-        "doc_id", "name", F.coalesce("component", "name").alias("group_name"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "doc_id", "name", group.alias("group_name"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -247,22 +250,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group: that with the least id, documents without an id last.
 
-    An id mostly tells which document stays. Only rows that share an id with
-    others, or have none, are told apart by their shingles.
+    Most ids belong to one document that stays, and those documents are passed on
+    as they are. The others, told apart by their shingles where ids repeat, are
+    matched with the list of documents that stay.
     """
     found = stored(similar_documents(docs).select("doc_id", "name", "group_name"), "similar-documents")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "name")
-    stays = stored(found.groupBy("group_name").agg(F.min(order).alias("first"))
-                   .select("first.doc_id", "first.name"), "documents-that-stay")
-    shared = stored(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                    "shared-ids")
-    plain = docs.join(shared, "doc_id", "left_anti").where("doc_id IS NOT NULL").join(stays, "doc_id", "left_semi")
-    unclear = docs.join(shared, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL")).select(
-        F.struct(*docs.columns).alias("row"), "doc_id", _class_of(shingles(F.col("text"))).alias("name"))
+    stays = found.groupBy("group_name").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    alone = F.col("n") == 1
+    stays = stored(stays.select("first.doc_id", "first.name", alone.alias("alone")), "documents-that-stay")
+    single = stays.where("alone AND doc_id IS NOT NULL").select("doc_id")
+    unclear = found.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id").union(
+        found.select("doc_id").exceptAll(single))
+    maybe, clear = by_slot(docs, unclear, "doc_id")
+    named = maybe.select(F.struct(*docs.columns).alias("row"), "doc_id",
+                         _class_of(shingles(F.col("text"))).alias("name"))
     right = stays.select(F.col("doc_id").alias("_id"), F.col("name").alias("_name"))
-    told = unclear.join(right, unclear["doc_id"].eqNullSafe(right["_id"]) & (F.col("name") == F.col("_name")),
-                        "left_semi").dropDuplicates(["doc_id", "name"])
-    return plain.select(docs.columns).unionByName(told.select("row.*"))
+    told = named.join(right, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("name") == F.col("_name")),
+                      "left_semi").dropDuplicates(["doc_id", "name"])
+    return clear.unionByName(told.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 _SPACE, _LETTER, _DIGIT, _MARK = range(4)
 #: The pattern that this module reproduces; a file with any other pattern is always encoded whole.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-CACHED_CUTS = 400_000
+CACHED_CUTS = 1_000_000
 
 
 def _class_table() -> np.ndarray:
@@ -57,9 +57,9 @@ def cut_latin(text: str) -> list[bytes] | None:
                 ends[i:i + n] = False
                 ends[i + n] = True
     raw = np.where(kind == _SPACE, np.uint8(32), raw)
-    shift = np.cumsum(ends)
+    shift = np.cumsum(ends, dtype=np.int32)
     out = np.full(len(raw) + (int(shift[-1]) if len(raw) else 0), 32, np.uint8)
-    out[np.arange(len(raw)) + shift - ends] = raw
+    out[np.arange(len(raw), dtype=np.int32) + shift - ends] = raw
     return out.tobytes().split(b" ")
 
 
@@ -97,13 +97,18 @@ class TokenEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         cuts = [cut_latin(t or "") if self.by_cut else None for t in texts]
-        self._learn(set().union(*[c for c in cuts if c]))
+        parts = [None if c is None else list(map(self.known.get, c)) for c in cuts]
+        new = [i for i, p in enumerate(parts) if p is not None and None in p]
+        if new:
+            # Learning may start the table afresh, so these texts are looked up again before any other is learned.
+            self._learn({c for i in new for c in cuts[i]})
+            for i in new:
+                parts[i] = list(map(self.known.__getitem__, cuts[i]))
         whole = [i for i, c in enumerate(cuts) if c is None]
         rest = dict(zip(whole, self.tokenizer.encode_batch([texts[i] or "" for i in whole],
                                                            add_special_tokens=False) if whole else []))
-        look = self.known.__getitem__
-        return [np.array(rest[i].ids, "<u4") if c is None else np.frombuffer(b"".join(map(look, c)), "<u4")
-                for i, c in enumerate(cuts)]
+        return [np.array(rest[i].ids, "<u4") if p is None else np.frombuffer(b"".join(p), "<u4")
+                for i, p in enumerate(parts)]
 
 
 @functools.lru_cache(maxsize=2)
