@@ -1,7 +1,7 @@
 """Scoring requests as a Structured Streaming source: validation, deduplication and live scoring.
 
 Requests arrive as Parquet files. Each micro-batch is validated, retried copies
-are dropped with watermark-bounded state, and results are written per batch id
+are dropped whenever they come, and results are written per batch id
 with overwrite, so a batch replayed after a restart rewrites the same folder:
 nothing is lost and nothing is written twice. The checkpoint folder holds the
 source offsets and the deduplication state.
@@ -20,6 +20,7 @@ from gristmill.sources.tables import table_path
 # A request is text when its content type, trimmed and lower-cased, is text/plain,
 # optionally followed by ';' and parameters.
 TEXT_TYPE = r"^text/plain(;.*)?$"
+# For callers who would rather bound the state: copies come at most this long after the first delivery.
 RETRY_HORIZON = "6 hours"
 
 
@@ -33,16 +34,13 @@ def validation_status(content_type: Column, body: Column) -> tuple[Column, Colum
     return status, F.when(status == "ok", raw)
 
 
-def validate_requests(requests: DataFrame, horizon: str | None = RETRY_HORIZON) -> DataFrame:
+def validate_requests(requests: DataFrame, horizon: str | None = None) -> DataFrame:
     """One row per request (request_id, received_at, status, text).
 
-    Retries are exact copies, so they share ``received_at``; keying the
-    deduplication on it lets the watermark evict state once no copy can arrive.
-    ``received_at`` is the arrival time, so files come in its order; a request
-    older than the watermark (``horizon`` behind the newest arrival) would be
-    dropped as late. With ``horizon=None`` every id is kept in state instead,
-    which is exact for any arrival order at the cost of state that grows with
-    the number of distinct requests.
+    By default every id is kept in the deduplication state, so a request counts
+    once however late it or a copy of it arrives; the state grows with the number
+    of distinct requests. A ``horizon`` bounds the state instead: ids are forgotten
+    that long after the newest arrival, and requests older than that are dropped.
     """
     status, text = validation_status(F.col("content_type"), F.col("body"))
     if horizon is None:
@@ -85,16 +83,18 @@ def _run(stream: DataFrame, sink, checkpoint: str, name: str) -> None:
 
 
 def run_validation(spark: SparkSession, source: str, output_dir: str, checkpoint_dir: str,
-                   horizon: str | None = RETRY_HORIZON) -> None:
+                   horizon: str | None = None) -> None:
     """Validate the stream until all available files are processed.
 
     Accepted and rejected requests go to ``output_dir/requests/batch=<id>``;
     rejected ones are also copied to ``output_dir/quarantine/batch=<id>``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written twice, but deduplicated once
         batch.write.mode("overwrite").parquet(f"{output_dir}/requests/batch={batch_id}")
         batch.where(F.col("status") != "ok").write.mode("overwrite").parquet(
             f"{output_dir}/quarantine/batch={batch_id}")
+        batch.unpersist()
 
     _run(validate_requests(request_stream(spark, source), horizon), sink, checkpoint_dir, "request-validation")
 
@@ -108,19 +108,22 @@ def score_request_validation(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/requests").select("request_id", "received_at", "status", "text")
 
 
-def run_scoring(spark: SparkSession, model: PipelineModel, source: str, output_dir: str, checkpoint_dir: str) -> None:
+def run_scoring(spark: SparkSession, model: PipelineModel, source: str, output_dir: str, checkpoint_dir: str,
+                horizon: str | None = None) -> None:
     """Validate and score the stream; predictions go to ``output_dir/predictions/batch=<id>``.
 
     Only 'ok' requests reach the pipeline; the others keep a null prediction.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         ok = batch.where(F.col("status") == "ok").select("request_id", "status", F.col("text"))
         scored = score_with_pipeline(model, ok).select("request_id", "status", "prediction")
         rejected = batch.where(F.col("status") != "ok").select(
             "request_id", "status", F.lit(None).cast("int").alias("prediction"))
         scored.unionByName(rejected).write.mode("overwrite").parquet(f"{output_dir}/predictions/batch={batch_id}")
+        batch.unpersist()
 
-    _run(validate_requests(request_stream(spark, source)), sink, checkpoint_dir, "request-scoring")
+    _run(validate_requests(request_stream(spark, source), horizon), sink, checkpoint_dir, "request-scoring")
 
 
 def review_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import rows_equal
+from duckdb_rows import rows_equal
 from gristmill.plans import classifier_scores, detections, reviews, rides, scripts, training_runs, water_points
 from gristmill.streaming import requests
 

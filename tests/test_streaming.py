@@ -74,3 +74,16 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, tmp_path):
         batch.select("request_id", F.col("prediction").alias("batch")), "request_id")
     assert joined.count() == validated.where(F.col("status") == "ok").count()
     assert joined.where(F.col("prediction") != F.col("batch")).count() == 0
+
+
+def test_a_request_from_ten_days_before_still_counts(spark, tiny_dir, tmp_path):
+    src = spark.read.parquet(os.path.join(tiny_dir, "score_requests.parquet"))
+    late = src.orderBy("request_id").limit(1).withColumn("received_at", F.col("received_at") - F.expr("INTERVAL 10 DAYS"))
+    rest = src.join(late.select("request_id"), "request_id", "left_anti").select(src.columns)
+    source, out, ckpt = tmp_path / "incoming", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    source.mkdir()
+    for name, part in (("part-1", rest), ("part-2", late.select(src.columns))):
+        os.link(_write_one(part, str(tmp_path / name)), source / f"{name}.parquet")
+        rq.run_validation(spark, str(source), out, ckpt)
+    got = spark.read.parquet(f"{out}/requests")
+    assert got.count() == got.select("request_id").distinct().count() == src.select("request_id").distinct().count()
