@@ -114,7 +114,8 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
         total(lambda l: F.when(l["fails"], 0).otherwise(l["n"])).alias("n_words_left"),
         F.size(F.filter("lines", lambda l: l["fails"])).cast("long").alias("n_lines_removed"),
         F.array_join(F.transform(F.filter("lines", lambda l: ~l["fails"]), lambda l: l["line"]), "\n")
-        .alias("clean_text"))
+        .alias("clean_text"),
+        F.monotonically_increasing_id().alias("place"))
     failed = ((F.col("n_words") < rules.min_words)
               | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
     return (counted.withColumn("base_failed", failed)
@@ -124,7 +125,9 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The documents that pass, with failing lines taken out of ``text`` and ``n_chars`` brought up to date."""
-    kept = judge_documents(docs, rules).where("kept")
+    # Naming the place keeps Spark from moving the filter below the counts, where each would be worked out anew
+    # for every word.
+    kept = judge_documents(docs, rules).where("kept AND place >= 0")
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
