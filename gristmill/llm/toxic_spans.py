@@ -127,7 +127,7 @@ def _toxic_features(docs: list[np.ndarray], toxic: np.ndarray, vocabulary: list[
         rate = bad / (clean + bad)
         if bad and rate > max(0.9, share):
             evidence = bad * np.log(rate / share) + (clean * np.log((1 - rate) / (1 - share)) if clean else 0)
-            if evidence > np.log(len(counts)) + 1:
+            if evidence > np.log(len(counts)) + 4:
                 found.add(f)
     return found
 
@@ -145,8 +145,8 @@ def fit_field(sample: list[tuple[str, int]], steps: int = 60, rate: float = 0.5,
     words = np.concatenate(docs)
     tags = (bad[words] & np.repeat(toxic == 1, lengths)).astype(float)
     index: dict[str, int] = {}
-    pairs = [(i, index.setdefault(f, len(index))) for i, w in enumerate(vocabulary) for f in features(w)]
-    owner, feature = np.array(pairs).T
+    feature = np.fromiter((index.setdefault(f, len(index)) for w in vocabulary for f in features(w)), np.int64)
+    owner = np.repeat(np.arange(len(vocabulary)), [len(features(w)) for w in vocabulary])
     layout, n = Layout(lengths), len(words)
     starts = np.zeros(n, bool)
     starts[np.cumsum(lengths[lengths > 0]) - lengths[lengths > 0]] = True
@@ -195,7 +195,7 @@ def tag_documents(docs: DataFrame, field: ToxicField) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tag, schema)
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, per_class: int = 2500) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, per_class: int = 1500) -> DataFrame:
     """Toxicity of every document by a field fitted on at most ``per_class`` labelled documents of each class."""
     docs = read_table(spark, data_dir, "documents")
     field = fit_field(training_sample(docs, read_table(spark, data_dir, "labels"), "toxic", per_class))
