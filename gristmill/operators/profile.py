@@ -44,7 +44,7 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     """(value, n, rank) over non-null values; rank is the row number by (n desc, value asc)."""
     counts = (df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("value"))
               .agg(F.count(F.lit(1)).alias("n")).withColumn("_neg", -F.col("n")))
-    ranked = row_index(counts, ["_neg", "value"], "_pos")
+    ranked = row_index(counts, ["_neg", "value"], "_pos", composite=True)
     return ranked.select("value", "n", (F.col("_pos") + 1).cast("int").alias("rank"))
 
 

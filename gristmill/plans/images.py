@@ -16,7 +16,8 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, F
 
 from gristmill.functions import png
 from gristmill.functions.random import uniform
-from gristmill.session import ship_package
+from gristmill.session import scratch_path, ship_package
+from gristmill.sources.stored import materialize
 from gristmill.sources.tables import read_table
 
 DECODED = StructType([
@@ -44,9 +45,13 @@ def _decode(content: pd.Series) -> pd.DataFrame:
 
 
 def decode_images(files: DataFrame, content: str = "content") -> DataFrame:
-    """Add a ``decoded`` struct (ok, reason, height, width, channels, channel-last pixel bytes)."""
+    """Add a ``decoded`` struct (ok, reason, height, width, channels, channel-last pixel bytes).
+
+    The decoder is declared non-deterministic, so a later filter on its result
+    is not pushed below it, which would decode every image twice.
+    """
     ship_package()
-    return files.withColumn("decoded", _decode(F.col(content)))
+    return files.withColumn("decoded", _decode.asNondeterministic()(F.col(content)))
 
 
 PATH_COLLECTION = r"(^|/)images/([^/]+)/"
@@ -61,26 +66,34 @@ def _catalog_columns():
     return [F.nullif(collection, F.lit("")).alias("collection"), split.alias("split"), label.alias("label")]
 
 
-def decoded_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file with its decode result and folder-derived fields (valid and invalid)."""
-    files = read_table(spark, data_dir, "image_files").select("image_id", "path", "content")
-    return decode_images(files).select("image_id", "path", *_catalog_columns(), "decoded")
+def decoded_catalog(spark: SparkSession, data_dir: str, collections: list[str] | None = None) -> DataFrame:
+    """Every file with its decode result and folder-derived fields (valid and invalid).
+
+    With ``collections`` only files of those folders are read and decoded.
+    """
+    files = read_table(spark, data_dir, "image_files").select("image_id", "path", *_catalog_columns(), "content")
+    if collections is not None:
+        files = files.where(F.col("collection").isin(collections))
+    return decode_images(files).drop("content")
 
 
 def image_catalog(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Valid images with geometry, collection, split and label; undecodable files optionally set aside."""
-    cat = decoded_catalog(spark, data_dir)
-    if quarantine_dir is not None:
-        (cat.where(~F.col("decoded.ok")).select("image_id", "path", F.col("decoded.reason").alias("reason"))
-         .write.mode("overwrite").parquet(quarantine_dir))
-    return (cat.where(F.col("decoded.ok"))
-            .select("image_id", "path", "collection", "split", "label",
-                    F.col("decoded.height").alias("height"), F.col("decoded.width").alias("width"),
-                    F.col("decoded.channels").alias("channels")))
+    """Valid images with geometry, collection, split and label.
+
+    Undecodable files are listed with path and reason under ``quarantine_dir``,
+    by default a new ``image-quarantine`` folder in the checkpoint area.
+    """
+    decoded = decoded_catalog(spark, data_dir).select(
+        "image_id", "path", "collection", "split", "label", "decoded.height", "decoded.width", "decoded.channels",
+        "decoded.ok", "decoded.reason")
+    cat = materialize(spark, lambda: decoded, scratch_path(spark, "images"), "catalog", "0")
+    cat.where(~F.col("ok")).select("image_id", "path", "reason").write.mode("overwrite").parquet(
+        quarantine_dir or scratch_path(spark, "image-quarantine"))
+    return cat.where("ok").drop("ok", "reason")
 
 
 def _valid_pixels(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
-    cat = decoded_catalog(spark, data_dir).where(F.col("collection") == collection)
+    cat = decoded_catalog(spark, data_dir, [collection])
     return cat.where(F.col("decoded.ok")).select("image_id", "split", "label", "decoded.*")
 
 
@@ -165,5 +178,5 @@ def latent_vectors(spark: SparkSession, data_dir: str, n: int | None = None, dim
                    seed: int = 42) -> DataFrame:
     """Latent vectors for a generator, one per face image unless ``n`` is given."""
     if n is None:
-        n = image_catalog(spark, data_dir).where(F.col("collection") == "faces").count()
+        n = decoded_catalog(spark, data_dir, ["faces"]).where("decoded.ok").count()
     return random_vectors(spark, n, dim, seed)

@@ -87,8 +87,8 @@ def mean_logit_discriminator(scale: float = 4.0) -> Callable[[np.ndarray], np.nd
 # ---------------------------------------------------------------- detection
 
 
-def _images(spark: SparkSession, data_dir: str, collections: list[str]) -> DataFrame:
-    cat = decoded_catalog(spark, data_dir).where(F.col("collection").isin(collections) & F.col("decoded.ok"))
+def _images(spark: SparkSession, data_dir: str, collections: list[str] | None) -> DataFrame:
+    cat = decoded_catalog(spark, data_dir, collections).where("decoded.ok")
     return cat.select("image_id", "collection", "decoded.height", "decoded.width", "decoded.channels",
                       "decoded.pixels")
 
@@ -98,8 +98,8 @@ def _arrays(pdf: pd.DataFrame) -> list[np.ndarray]:
             for b, h, w, c in zip(pdf["pixels"], pdf["height"], pdf["width"], pdf["channels"])]
 
 
-def run_detector(images: DataFrame, load: Callable[[], Callable]) -> DataFrame:
-    """The detections table: ``SLOTS`` rows per image, best score first, unused slots -1."""
+def run_detector(images: DataFrame, load: Callable[[], Callable], slots: int = SLOTS) -> DataFrame:
+    """The detections table: ``slots`` rows per image, best score first, unused slots -1."""
     ship_package()
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,8 +108,8 @@ def run_detector(images: DataFrame, load: Callable[[], Callable]) -> DataFrame:
             results = detect(_arrays(pdf))
             rows = {"image_id": [], "slot": [], "class_id": [], "score": [], "box": []}
             for image_id, (cls, scores, boxes) in zip(pdf["image_id"], results):
-                order = np.argsort(-np.asarray(scores, dtype=np.float64), kind="stable")[:SLOTS]
-                for slot in range(SLOTS):
+                order = np.argsort(-np.asarray(scores, dtype=np.float64), kind="stable")[:slots]
+                for slot in range(slots):
                     rows["image_id"].append(int(image_id))
                     rows["slot"].append(slot)
                     if slot < len(order):
@@ -126,15 +126,13 @@ def run_detector(images: DataFrame, load: Callable[[], Callable]) -> DataFrame:
     return images.mapInPandas(per_partition, DETECTION_SCHEMA)
 
 
-def detect_objects(spark: SparkSession, data_dir: str, load: Callable[[], Callable] | None = None) -> DataFrame:
-    """Detections of every decoded street and ball photo, with the detector's class names.
-
-    The class table is the detector's fixed list of labels, so it is joined as a broadcast.
-    """
+def detect_objects(spark: SparkSession, data_dir: str, load: Callable[[], Callable] | None = None,
+                   collections: list[str] | None = None, slots: int = SLOTS) -> DataFrame:
+    """Detections of every decoded image, or of those in ``collections``, with the detector's class names."""
     load = load or bright_region_detector
-    dets = run_detector(_images(spark, data_dir, ["street", "ball"]), load)
+    dets = run_detector(_images(spark, data_dir, collections), load, slots)
     names = read_table(spark, data_dir, "detector_classes").select("class_id", F.col("name").alias("class_name"))
-    return dets.join(F.broadcast(names), "class_id", "left").select(
+    return dets.join(names, "class_id", "left").select(
         "image_id", "slot", "class_id", "class_name", "score", "box")
 
 

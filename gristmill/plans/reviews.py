@@ -14,6 +14,7 @@ from gristmill.functions.random import uniform
 from gristmill.functions.text import clean_tokens
 from gristmill.operators.corpus import capped_vocabulary, encode_and_pad, term_counts
 from gristmill.operators.ordering import limit_per_group, row_index
+from gristmill.session import scratch_path
 from gristmill.sources.encoded import write_encoded
 from gristmill.sources.stored import materialize
 from gristmill.sources.tables import read_table
@@ -39,10 +40,15 @@ def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_corpus_ingest(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """The labelled corpus, with empty files written aside when ``quarantine_dir`` is given."""
+    """The labelled corpus.
+
+    Empty files are listed under ``quarantine_dir``, by default a new
+    ``review-quarantine`` folder in the checkpoint area.
+    """
     corpus = review_corpus(spark, data_dir)
-    if quarantine_dir is not None:
-        corpus.where("empty").select("path", "split", "label").write.mode("overwrite").parquet(quarantine_dir)
+    check_label_counts(corpus)
+    corpus.where("empty").select("path", "split", "label").write.mode("overwrite").parquet(
+        quarantine_dir or scratch_path(spark, "review-quarantine"))
     return corpus
 
 

@@ -10,8 +10,6 @@ spread over many tasks.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +19,8 @@ from gristmill.functions.text import detokenize, punctuation_tokens
 from gristmill.operators.ordering import assign_batches, prefix_sum, row_index
 from gristmill.operators.sequences import (draw_from_candidates, gather_sequence, ngram_counts,
                                            preceding_values, top_k_candidates)
+from gristmill.session import scratch_path
+from gristmill.sources.stored import materialize
 from gristmill.sources.tables import read_table
 
 RETURN_TOKEN = "||return||"
@@ -69,7 +69,8 @@ def _vocabulary(tokens: DataFrame) -> DataFrame:
                       F.col("_f.fq").alias("_fq")))
     # One row per distinct token; numbering it takes several passes, so keep it rather than re-tokenise.
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    ranked = row_index(counts, ["_neg", "_fp", "_fq"], "_id")
+    # Most tokens occur once, so buckets are cut on the whole order and not on the count alone.
+    ranked = row_index(counts, ["_neg", "_fp", "_fq"], "_id", composite=True)
     vocab = ranked.select("token", F.col("_id").cast("int").alias("id"), "n")
     size = counts.count()
     pad = tokens.sparkSession.createDataFrame([(PAD_TOKEN, size, 0)], "token string, id int, n bigint")
@@ -144,9 +145,40 @@ def top_k_token_draw(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return top_k_draws(ng, k, seed).select("context", F.col("target").cast("int"))
 
 
-def _py_uniform(seed, key: str) -> float:
-    digest = hashlib.md5(f"{seed}:{key}".encode()).hexdigest()
-    return int(digest[:13], 16) / float(2 ** 52)
+OPTIONS = "array<struct<rank:int,cum_share:double,target:int>>"
+STEPS_PER_WRITE = 10
+
+
+def generate_ids(prompts: DataFrame, ngrams: DataFrame, length: int, k: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``length`` drawn ids to the array ``ids`` of every row of ``prompts`` (prompt, ids).
+
+    In each step all histories are joined with the likeliest followers of their
+    last two tokens and of their last token; the longer context wins, and with
+    neither known the likeliest tokens overall are used. The draw depends on
+    (seed, prompt, step). Every few steps the histories are written, so a plan
+    stays short and a lost executor repeats little.
+    """
+    spark, root = prompts.sparkSession, scratch_path(prompts.sparkSession, "script-generation")
+    options = materialize(spark, lambda: top_k_candidates(ngrams, ["order", "context"], k).groupBy(
+        "order", _context_key().alias("key")).agg(F.sort_array(F.collect_list(F.struct("rank", "cum_share", "target")))
+                                                  .cast(OPTIONS).alias("options")), root, "candidates", "0")
+    after = {n: options.where(F.col("order") == n + 1).select(F.col("key").alias(f"_last{n}"),
+                                                              F.col("options").alias(f"_options{n}")) for n in (1, 2)}
+    top = options.where("order = 1").first()  # one row of at most k tokens
+    overall = F.array(*[F.struct(*map(F.lit, o)) for o in (top.options if top else [])]).cast(OPTIONS)
+    back = lambda n: F.get("ids", F.size("ids") - n).cast("string")
+    state = prompts
+    for step in range(length):
+        known = (state.withColumn("_last1", back(1)).withColumn("_last2", F.concat(back(2), F.lit(","), back(1)))
+                 .join(after[2], "_last2", "left").join(after[1], "_last1", "left")
+                 .withColumn("_from", F.coalesce("_options2", "_options1", overall))
+                 .withColumn("_u", uniform(seed, "prompt", F.lit(step))))
+        hit = F.get(F.filter("_from", lambda o: o["cum_share"] > F.col("_u")), F.lit(0))
+        drawn = F.coalesce(hit, F.try_element_at("_from", F.lit(-1)))["target"]
+        state = known.select("prompt", F.concat("ids", F.array(drawn)).alias("ids"))
+        if step % STEPS_PER_WRITE == STEPS_PER_WRITE - 1:
+            state = materialize(spark, lambda rows=state: rows, root, "histories", str(step))
+    return state
 
 
 def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | None = None, length: int = 100,
@@ -154,50 +186,27 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
     """Generate ``length`` tokens after each prompt token with a back-off n-gram model.
 
     The model is the top-k table of script_ngram_counts (contexts of two, one
-    and zero preceding tokens). Each step looks up the longest context the
-    history has, among the k likeliest targets renormalised, and draws with a
-    uniform of (seed, prompt, step). Default prompts are the three most frequent
-    speaker tokens (tokens ending in ':'). The per-step state is one short
-    history per prompt, so only that crosses to the driver; the lookups run on
-    the cached candidate table.
+    and zero preceding tokens). Default prompts are the three most frequent
+    speaker tokens (tokens ending in ':'). A prompt that the scripts do not hold
+    is continued from the likeliest tokens overall. Texts are also written to
+    ``output_dir``, by default a new ``script-texts`` folder in the checkpoint area.
     """
     ids, vocab = _token_id_long(spark, data_dir)
-    ng = ngram_counts(ids, "path", "pos", "id", 3)
-    cands = (top_k_candidates(ng, ["order", "context"], k)
-             .select("order", _context_key().alias("ckey"), "target", "rank", "cum_share", "kept").cache())
     if prompts is None:
-        prompts = [r.token for r in vocab.where(F.col("token").endswith(":"))
-                   .orderBy(F.col("n").desc(), F.col("id")).limit(3).collect()]
-    prompt_ids = {r.token: r.id for r in vocab.where(F.col("token").isin(prompts)).collect()}
-    pad_id = vocab.where(F.col("token") == PAD_TOKEN).first().id
-    hist = {p: [pad_id] * 9 + [prompt_ids[p]] for p in prompts if p in prompt_ids}
-    for step in range(length):
-        keys = set()
-        for h in hist.values():
-            keys |= {",".join(map(str, h[-2:])), str(h[-1]), ""}
-        rows = cands.where(F.col("ckey").isin(sorted(keys))).collect()
-        table: dict[tuple[int, str], list] = {}
-        for r in rows:
-            table.setdefault((r.order, r.ckey), []).append(r)
-        for p, h in hist.items():
-            options = None
-            for order, ck in ((3, ",".join(map(str, h[-2:]))), (2, str(h[-1])), (1, "")):
-                if pad_id in h[-(order - 1):] and order > 1:
-                    continue
-                if (order, ck) in table:
-                    options = sorted(table[(order, ck)], key=lambda r: r.rank)
-                    break
-            if not options:
-                break
-            u = _py_uniform(seed, f"{p}:{step}")
-            choice = next((r.target for r in options if r.cum_share > u or r.rank == r.kept), options[-1].target)
-            h.append(choice)
-    cands.unpersist()
-    gen = spark.createDataFrame([(p, h[9:]) for p, h in hist.items()], "prompt string, ids array<int>")
-    decoded = decode_ids(gen, vocab, key="prompt")
-    out = decoded.select("prompt", detokenize("tokens").alias("text"))
-    if output_dir is not None:
-        out.select("text").write.mode("overwrite").option("lineSep", "\n\n").text(output_dir)
+        asked = vocab.where(F.col("token").endswith(":")).orderBy(F.col("n").desc(), "id").limit(3).select(
+            F.col("token").alias("prompt"), "id")
+    else:
+        asked = (spark.createDataFrame([(p,) for p in prompts], "prompt string").distinct()
+                 .join(vocab.select(F.col("token").alias("prompt"), "id"), "prompt", "left"))
+    generated = generate_ids(asked.select("prompt", F.array("id").alias("ids")),
+                             ngram_counts(ids, "path", "pos", "id", 3), length, k, seed)
+    new = decode_ids(generated.select("prompt", F.slice("ids", 2, length).alias("ids")), vocab, key="prompt")
+    words = F.concat(F.array("prompt"), F.coalesce("tokens", F.array().cast("array<string>")))
+    texts = generated.select("prompt").join(new, "prompt", "left").select("prompt", words.alias("tokens"))
+    out = materialize(spark, lambda: texts.select("prompt", detokenize("tokens").alias("text")),
+                      scratch_path(spark, "script-generation"), "texts", "0")
+    out.select("text").write.mode("overwrite").option("lineSep", "\n\n").text(
+        output_dir or scratch_path(spark, "script-texts"))
     return out
 
 

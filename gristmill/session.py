@@ -42,13 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the shared checkpoint folder, setting one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is left
-    alone. Only when it is unset (local runs, tests) is a fallback set.
+    alone. Only when it is unset in a local session is a fallback set; a
+    cluster without the setting has no folder that all its machines share.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc._jsc.sc().getCheckpointDir()
     if hasattr(current, "isDefined"):
         current = current.get() if current.isDefined() else None
     if not current:
+        if not fallback and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = fallback or os.path.join("/tmp", f"gristmill-checkpoints-{uuid.uuid4().hex[:8]}")
         spark.conf.set("spark.checkpoint.dir", current)
     sc.setCheckpointDir(current)

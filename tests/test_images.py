@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from gristmill.plans import digit_model, inference
+from gristmill.plans import digit_model, images, inference
 
 
 def test_digit_classifier_accuracy(spark, small_dir):
@@ -21,6 +21,21 @@ def test_detections_fill_every_slot(spark, tiny_dir):
                                        F.max("slot").alias("hi")).collect()
     assert per and all(r.n == 100 and r.lo == 0 and r.hi == 99 for r in per)
     assert dets.where((F.col("class_id") == -1) & (F.col("score") != -1)).count() == 0
+    assert len(per) == images.image_catalog(spark, tiny_dir).count()
+
+
+def test_every_file_is_catalogued_or_set_aside(spark, tiny_dir, tmp_path):
+    catalog = images.image_catalog(spark, tiny_dir, quarantine_dir=str(tmp_path / "q"))
+    aside = spark.read.parquet(str(tmp_path / "q"))
+    files = spark.read.parquet(f"{tiny_dir}/image_files.parquet").select("image_id")
+    both = catalog.select("image_id").union(aside.select("image_id"))
+    assert aside.where("reason IS NULL").count() == 0
+    assert files.exceptAll(both).count() == both.exceptAll(files).count() == 0
+
+
+def test_images_are_decoded_once(spark, tiny_dir):
+    valid = images.decoded_catalog(spark, tiny_dir).where("decoded.ok").select("image_id", "decoded.pixels")
+    assert valid._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_adversarial_losses_formula(spark):

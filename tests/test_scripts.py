@@ -1,9 +1,11 @@
-"""Script vocabulary and token ids against a plain-Python rebuild of the same rules."""
+"""Script vocabulary, token ids and generated text against a plain-Python rebuild of the same rules."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
+from itertools import accumulate
 
 import duckdb
 import pytest
@@ -43,3 +45,35 @@ def test_vocabulary_and_ids(spark, data_root, folder):
     assert got == expected
     ids = {r.path: r.ids for r in scripts.script_token_ids(spark, data_dir).collect()}
     assert ids == {p: [expected[t] for t in toks] for p, toks in tokens.items()}
+
+
+def _python_generation(tokens, ids, prompt, length, k, seed):
+    """The same back-off draws from plain dictionaries of n-gram counts."""
+    counts = {}
+    for toks in tokens.values():
+        own = [ids[t] for t in toks]
+        for i, target in enumerate(own):
+            for n in range(min(i, 2) + 1):
+                counts.setdefault(tuple(own[i - n:i]), Counter())[target] += 1
+    out = [ids.get(prompt)]
+    for step in range(length):
+        options = next(counts[c] for c in (tuple(out[-2:]) if len(out) > 1 else None, tuple(out[-1:]), ()) if c in counts)
+        best = sorted(options.items(), key=lambda o: (-o[1], o[0]))[:k]
+        u = int(hashlib.md5(f"{seed}:{prompt}:{step}".encode()).hexdigest()[:13], 16) / 2 ** 52
+        running = accumulate(n for _, n in best)
+        total = sum(n for _, n in best)
+        out.append(next((t for (t, _), r in zip(best, running) if r / total > u), best[-1][0]))
+    return out
+
+
+def test_generation_draws_and_unknown_prompt(spark, tiny_dir):
+    tokens = _python_tokens(tiny_dir)
+    ids = {r.token: r.id for r in scripts.script_vocabulary(spark, tiny_dir).collect()}
+    known = sorted(t for t in ids if t.endswith(":"))[:3]
+    prompts = [*known, "nobody-says-this:"]
+    rows = spark.createDataFrame([(p, [ids.get(p)]) for p in prompts], "prompt string, ids array<int>")
+    drawn = scripts.generate_ids(rows, scripts.script_ngram_counts(spark, tiny_dir), length=12)
+    assert {r.prompt: r.ids for r in drawn.collect()} == {
+        p: _python_generation(tokens, ids, p, 12, 5, 42) for p in prompts}
+    texts = {r.prompt: r.text for r in scripts.script_generation(spark, tiny_dir, prompts, length=3).collect()}
+    assert set(texts) == set(prompts) and all(t.startswith(p) for p, t in texts.items())
