@@ -56,11 +56,11 @@ def cut_latin(text: str) -> list[bytes] | None:
             if n:
                 ends[i:i + n] = False
                 ends[i + n] = True
-    raw = np.where(kind == _SPACE, np.uint8(32), raw)
-    shift = np.cumsum(ends, dtype=np.int32)
-    out = np.full(len(raw) + (int(shift[-1]) if len(raw) else 0), 32, np.uint8)
-    out[np.arange(len(raw), dtype=np.int32) + shift - ends] = raw
-    return out.tobytes().split(b" ")
+    space = kind == _SPACE
+    raw = np.where(space, np.uint8(32), raw)
+    ends[:-1] &= ~(space[:-1] | space[1:])  # cuts next to a space are apart already
+    after = np.flatnonzero(ends[:-1]) + 1
+    return np.insert(raw, after, 32).tobytes().split()
 
 
 class TokenEncoder:
@@ -85,7 +85,9 @@ class TokenEncoder:
         if len(self.known) + len(new) > CACHED_CUTS:
             self.known = {b"": b""}
             new = [c for c in cuts if c]
-        ids = np.array(self.tokenizer.encode(b" ".join(new).decode("latin-1"), add_special_tokens=False).ids, "<u4")
+        text = b" ".join(new).decode("latin-1")
+        # The fast call leaves out the place of each token in the text, which is not needed here.
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         stops = np.flatnonzero(self.ends[ids]) + 1
         if len(stops) != len(new):
             raise ValueError("the tokenizer does not encode each cut by itself")
@@ -105,8 +107,8 @@ class TokenEncoder:
             for i in new:
                 parts[i] = list(map(self.known.__getitem__, cuts[i]))
         whole = [i for i, c in enumerate(cuts) if c is None]
-        rest = dict(zip(whole, self.tokenizer.encode_batch([texts[i] or "" for i in whole],
-                                                           add_special_tokens=False) if whole else []))
+        rest = dict(zip(whole, self.tokenizer.encode_batch_fast([texts[i] or "" for i in whole],
+                                                                add_special_tokens=False) if whole else []))
         return [np.array(rest[i].ids, "<u4") if p is None else np.frombuffer(b"".join(p), "<u4")
                 for i, p in enumerate(parts)]
 
