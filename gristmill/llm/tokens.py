@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -63,6 +63,14 @@ def cut_latin(text: str) -> list[bytes] | None:
     return np.insert(raw, after, 32).tobytes().split()
 
 
+def _gaps(parts: list[bytes | None]) -> Iterator[int]:
+    """The places of None in a list."""
+    at = -1
+    for _ in range(parts.count(None)):
+        at = parts.index(None, at + 1)
+        yield at
+
+
 class TokenEncoder:
     """Encodes texts to arrays of 32-bit ids, equal to the tokenizer's own ids without added special tokens."""
 
@@ -100,12 +108,11 @@ class TokenEncoder:
         """Ids of each text; a null text has none."""
         cuts = [cut_latin(t or "") if self.by_cut else None for t in texts]
         parts = [None if c is None else list(map(self.known.get, c)) for c in cuts]
-        new = [i for i, p in enumerate(parts) if p is not None and None in p]
-        if new:
-            # Learning may start the table afresh, so these texts are looked up again before any other is learned.
-            self._learn({c for i in new for c in cuts[i]})
-            for i in new:
-                parts[i] = list(map(self.known.__getitem__, cuts[i]))
+        gaps = [(i, at) for i, p in enumerate(parts) if p is not None for at in _gaps(p)]
+        if gaps:
+            self._learn({cuts[i][at] for i, at in gaps})
+            for i, at in gaps:
+                parts[i][at] = self.known[cuts[i][at]]
         whole = [i for i, c in enumerate(cuts) if c is None]
         rest = dict(zip(whole, self.tokenizer.encode_batch_fast([texts[i] or "" for i in whole],
                                                                 add_special_tokens=False) if whole else []))
