@@ -121,26 +121,3 @@ def decode(data: bytes | None) -> np.ndarray:
             raise DecodeError("corrupt")
         return palette[idx]
     return pix.reshape(height, width, src_channels)
-
-
-def resize_area(img: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Resize by averaging the source pixels each output pixel covers (exact for integer factors)."""
-    h, w, c = img.shape
-    if (h, w) == (height, width):
-        return img.astype(np.float32)
-    if h % height == 0 and w % width == 0:
-        fy, fx = h // height, w // width
-        return img.reshape(height, fy, width, fx, c).astype(np.float64).mean(axis=(1, 3)).astype(np.float32)
-    ys = np.linspace(0, h, height + 1)
-    xs = np.linspace(0, w, width + 1)
-    src = img.astype(np.float64)
-    out = np.empty((height, width, c), dtype=np.float64)
-    for i in range(height):
-        y0, y1 = ys[i], ys[i + 1]
-        ry = np.clip(np.minimum(np.arange(h) + 1, y1) - np.maximum(np.arange(h), y0), 0, None)
-        for j in range(width):
-            x0, x1 = xs[j], xs[j + 1]
-            rx = np.clip(np.minimum(np.arange(w) + 1, x1) - np.maximum(np.arange(w), x0), 0, None)
-            wgt = np.outer(ry, rx)
-            out[i, j] = np.tensordot(wgt, src, axes=([0, 1], [0, 1])) / wgt.sum()
-    return out.astype(np.float32)

@@ -7,6 +7,8 @@ catalogue keeps geometry and the folder-derived collection, split and label.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
+from gristmill.functions import pixels as image_ops
 from gristmill.functions import png
 from gristmill.functions.random import uniform
 from gristmill.session import scratch_path, ship_package
@@ -29,29 +32,39 @@ TENSOR = ArrayType(FloatType())
 DIGIT_MEAN, DIGIT_STD = 0.13, 0.31
 
 
-@F.pandas_udf(DECODED)
-def _decode(content: pd.Series) -> pd.DataFrame:
-    out = {k: [] for k in ["ok", "reason", "height", "width", "channels", "pixels"]}
-    for data in content:
-        try:
-            img = png.decode(bytes(data) if data is not None else None)
-            h, w, c = img.shape
-            vals = (True, None, h, w, c, img.tobytes())
-        except png.DecodeError as e:
-            vals = (False, e.reason, None, None, None, None)
-        for k, v in zip(out, vals):
-            out[k].append(v)
-    return pd.DataFrame(out)
+Decoder = Callable[[bytes | None], np.ndarray]
+
+
+def _decode_udf(decode: Decoder):
+    @F.pandas_udf(DECODED)
+    def decoded(content: pd.Series) -> pd.DataFrame:
+        out = {k: [] for k in ["ok", "reason", "height", "width", "channels", "pixels"]}
+        for data in content:
+            try:
+                img = decode(bytes(data) if data is not None else None)
+                h, w, c = img.shape
+                vals = (True, None, h, w, c, img.tobytes())
+            except png.DecodeError as e:
+                vals = (False, e.reason, None, None, None, None)
+            for k, v in zip(out, vals):
+                out[k].append(v)
+        return pd.DataFrame(out)
 
+    return decoded
 
-def decode_images(files: DataFrame, content: str = "content") -> DataFrame:
+
+def decode_images(files: DataFrame, content: str = "content", decode: Decoder = png.decode) -> DataFrame:
     """Add a ``decoded`` struct (ok, reason, height, width, channels, channel-last pixel bytes).
 
+    The built-in decoder reads 8-bit PNG files. For other formats pass ``decode``,
+    which turns a file's bytes into a (height, width, channels) uint8 array or
+    raises ``png.DecodeError`` with a reason.
+
     The decoder is declared non-deterministic, so a later filter on its result
     is not pushed below it, which would decode every image twice.
     """
     ship_package()
-    return files.withColumn("decoded", _decode.asNondeterministic()(F.col(content)))
+    return files.withColumn("decoded", _decode_udf(decode).asNondeterministic()(F.col(content)))
 
 
 PATH_COLLECTION = r"(^|/)images/([^/]+)/"
@@ -66,7 +79,8 @@ def _catalog_columns():
     return [F.nullif(collection, F.lit("")).alias("collection"), split.alias("split"), label.alias("label")]
 
 
-def decoded_catalog(spark: SparkSession, data_dir: str, collections: list[str] | None = None) -> DataFrame:
+def decoded_catalog(spark: SparkSession, data_dir: str, collections: list[str] | None = None,
+                    decode: Decoder = png.decode) -> DataFrame:
     """Every file with its decode result and folder-derived fields (valid and invalid).
 
     With ``collections`` only files of those folders are read and decoded.
@@ -74,16 +88,17 @@ def decoded_catalog(spark: SparkSession, data_dir: str, collections: list[str] |
     files = read_table(spark, data_dir, "image_files").select("image_id", "path", *_catalog_columns(), "content")
     if collections is not None:
         files = files.where(F.col("collection").isin(collections))
-    return decode_images(files).drop("content")
+    return decode_images(files, decode=decode).drop("content")
 
 
-def image_catalog(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def image_catalog(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None,
+                  decode: Decoder = png.decode) -> DataFrame:
     """Valid images with geometry, collection, split and label.
 
     Undecodable files are listed with path and reason under ``quarantine_dir``,
     by default a new ``image-quarantine`` folder in the checkpoint area.
     """
-    decoded = decoded_catalog(spark, data_dir).select(
+    decoded = decoded_catalog(spark, data_dir, decode=decode).select(
         "image_id", "path", "collection", "split", "label", "decoded.height", "decoded.width", "decoded.channels",
         "decoded.ok", "decoded.reason")
     cat = materialize(spark, lambda: decoded, scratch_path(spark, "images"), "catalog", "0")
@@ -97,25 +112,19 @@ def _valid_pixels(spark: SparkSession, data_dir: str, collection: str) -> DataFr
     return cat.where(F.col("decoded.ok")).select("image_id", "split", "label", "decoded.*")
 
 
-def _tensor_udf(mean: list[float], std: list[float], size: tuple[int, int] | None, lo: float | None,
-                hi: float | None):
-    """Pixel bytes -> channel-first float32 tensor: optional area resize, /255, then
-    (x - mean) / std per channel, or a linear map onto [lo, hi]."""
-    mean_a = np.array(mean, dtype=np.float32)
-    std_a = np.array(std, dtype=np.float32)
+def _tensor_udf(mean: float, std: float, size: int | None = None):
+    """Pixel bytes -> channel-first float32 tensor of (value / 255 - mean) / std.
 
+    With ``size``, the short side is first brought to that length and the middle square kept.
+    """
     @F.pandas_udf(TENSOR)
     def to_tensor(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
         res = []
         for b, hh, ww, cc in zip(pixels, h, w, c):
             img = np.frombuffer(b, dtype=np.uint8).reshape(int(hh), int(ww), int(cc))
-            x = png.resize_area(img, *size) if size else img.astype(np.float32)
-            x = x.astype(np.float32) / np.float32(255.0)
-            if lo is not None:
-                x = x * np.float32(hi - lo) + np.float32(lo)
-            else:
-                x = (x - mean_a[: x.shape[2]]) / std_a[: x.shape[2]]
-            res.append(np.ascontiguousarray(x.transpose(2, 0, 1)).ravel())
+            if size:
+                img = image_ops.centre_crop(image_ops.resize_short(img, size), size)
+            res.append(image_ops.normalise(img, mean, std).ravel())
         return pd.Series(res)
 
     return to_tensor
@@ -125,17 +134,17 @@ def digit_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digit images as (b / 255 - 0.13) / 0.31, channel-first, with label and split."""
     ship_package()
     px = _valid_pixels(spark, data_dir, "digits")
-    udf = _tensor_udf([DIGIT_MEAN], [DIGIT_STD], None, None, None)
+    udf = _tensor_udf(DIGIT_MEAN, DIGIT_STD)
     return px.select("image_id", "split", "label",
                      F.array(F.col("channels"), F.col("height"), F.col("width")).alias("shape"),
                      udf("pixels", "height", "width", "channels").alias("data"))
 
 
 def face_training_tensors(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:
-    """Face images resized to size x size, channel-first floats scaled onto [-1, 1]."""
+    """The middle square of each face at size x size, channel-first floats scaled onto [-1, 1]."""
     ship_package()
     px = _valid_pixels(spark, data_dir, "faces")
-    udf = _tensor_udf([0.0], [1.0], (size, size), -1.0, 1.0)
+    udf = _tensor_udf(0.5, 0.5, size)
     return px.select("image_id", F.array(F.col("channels"), F.lit(size), F.lit(size)).alias("shape"),
                      udf("pixels", "height", "width", "channels").alias("data"))
 

@@ -1,10 +1,11 @@
 """Running a caller's model over image tables: detection, classification, generation and GAN losses.
 
 Callers pass ``load``: a function that builds a predictor once per Python
-worker. The predictor takes a batch (a list of channel-last uint8 images, or a
-2-D float array of latent vectors) and returns one result per row. Batches are
-Arrow record batches of the partition, so the model is loaded once per worker
-and never per row, and no image travels through the driver.
+worker. A detector takes a list of channel-last images, a classifier a 4-D array
+of normalised channel-first ones, a generator a 2-D array of latent vectors, and
+each returns one result per row. Images are prepared and scored a few at a time
+within the Arrow batches of a partition, so memory stays bounded, the model is
+loaded once per worker, and no image travels through the driver.
 
 Each job also ships a small deterministic stand-in model so it runs without
 weights; the stand-ins are simple image statistics, not trained networks.
@@ -19,8 +20,9 @@ import pandas as pd
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType
 
+from gristmill.functions import pixels as image_ops
 from gristmill.functions.arrays import softmax_at
 from gristmill.plans.images import decoded_catalog, face_training_tensors, latent_vectors
 from gristmill.session import scratch_path, ship_package
@@ -28,6 +30,9 @@ from gristmill.sources.stored import append_snapshot, read_snapshot
 from gristmill.sources.tables import read_table
 
 SLOTS = 100
+IMAGES_AT_ONCE = 32
+# Channel means and deviations that classifiers trained on natural photos expect.
+PHOTO_MEAN, PHOTO_STD = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
 DETECTION_SCHEMA = "image_id long, slot int, class_id int, score float, box array<float>"
 
 
@@ -55,14 +60,12 @@ def bright_region_detector(class_id: int = 32) -> Callable[[list[np.ndarray]], l
     return detect
 
 
-def colour_linear_classifier(classes: int = 1000, seed: int = 7) -> Callable[[list[np.ndarray]], np.ndarray]:
-    """Stand-in classifier: logits are a fixed seeded linear map of the mean red, green and blue."""
+def colour_linear_classifier(classes: int = 1000, seed: int = 7) -> Callable[[np.ndarray], np.ndarray]:
+    """Stand-in classifier: logits are a fixed seeded linear map of the mean of each channel."""
     w = np.random.default_rng(seed).normal(size=(3, classes)).astype(np.float32)
 
-    def classify(images: list[np.ndarray]) -> np.ndarray:
-        feats = np.stack([img.reshape(-1, img.shape[2])[:, :3].mean(axis=0) / 255.0 if img.shape[2] >= 3
-                          else np.repeat(img.mean() / 255.0, 3) for img in images]).astype(np.float32)
-        return feats @ w
+    def classify(images: np.ndarray) -> np.ndarray:
+        return images.mean(axis=(2, 3)) @ w
     return classify
 
 
@@ -93,21 +96,32 @@ def _images(spark: SparkSession, data_dir: str, collections: list[str] | None) -
                       "decoded.pixels")
 
 
-def _arrays(pdf: pd.DataFrame) -> list[np.ndarray]:
-    return [np.frombuffer(b, dtype=np.uint8).reshape(int(h), int(w), int(c))
-            for b, h, w, c in zip(pdf["pixels"], pdf["height"], pdf["width"], pdf["channels"])]
+def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Some rows at a time, with their images as channel-last arrays."""
+    for pdf in batches:
+        for at in range(0, len(pdf), IMAGES_AT_ONCE):
+            part = pdf.iloc[at:at + IMAGES_AT_ONCE]
+            yield part, [np.frombuffer(b, dtype=np.uint8).reshape(int(h), int(w), int(c)) for b, h, w, c in
+                         zip(part["pixels"], part["height"], part["width"], part["channels"])]
 
 
-def run_detector(images: DataFrame, load: Callable[[], Callable], slots: int = SLOTS) -> DataFrame:
-    """The detections table: ``slots`` rows per image, best score first, unused slots -1."""
+def run_detector(images: DataFrame, load: Callable[[], Callable], slots: int = SLOTS, short: int = 416,
+                 longest: int = 1024) -> DataFrame:
+    """The detections table: ``slots`` rows per image, best score first, unused slots -1.
+
+    The detector sees images whose short side has ``short`` pixels, or fewer where
+    the long side would exceed ``longest``. Boxes are in pixels of the original image.
+    """
     ship_package()
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detect = load()
-        for pdf in batches:
-            results = detect(_arrays(pdf))
+        for pdf, originals in _few_at_once(batches):
+            prepared = [image_ops.resize_short(img, short, longest) for img in originals]
+            results = detect(prepared)
             rows = {"image_id": [], "slot": [], "class_id": [], "score": [], "box": []}
-            for image_id, (cls, scores, boxes) in zip(pdf["image_id"], results):
+            for image_id, img, seen, (cls, scores, boxes) in zip(pdf["image_id"], originals, prepared, results):
+                down, across = img.shape[0] / seen.shape[0], img.shape[1] / seen.shape[1]
                 order = np.argsort(-np.asarray(scores, dtype=np.float64), kind="stable")[:slots]
                 for slot in range(slots):
                     rows["image_id"].append(int(image_id))
@@ -116,7 +130,7 @@ def run_detector(images: DataFrame, load: Callable[[], Callable], slots: int = S
                         j = order[slot]
                         rows["class_id"].append(int(cls[j]))
                         rows["score"].append(float(scores[j]))
-                        rows["box"].append([float(v) for v in boxes[j]])
+                        rows["box"].append([float(v) * s for v, s in zip(boxes[j], (across, down, across, down))])
                     else:
                         rows["class_id"].append(-1)
                         rows["score"].append(-1.0)
@@ -143,16 +157,22 @@ TENNIS_BALL = 852
 
 
 def classify_images(spark: SparkSession, data_dir: str, load: Callable[[], Callable] | None = None,
-                    index: int = TENNIS_BALL) -> DataFrame:
-    """Per street and ball photo: the classifier's soft-max confidence for class ``index``, rounded to 2 places."""
+                    index: int = TENNIS_BALL, short: int = 256, crop: int = 224) -> DataFrame:
+    """Per street and ball photo: the classifier's soft-max confidence for class ``index``, rounded to 2 places.
+
+    The classifier sees the middle ``crop`` x ``crop`` pixels of the photo at a short side of ``short``.
+    """
     ship_package()
     load = load or colour_linear_classifier
     images = _images(spark, data_dir, ["street", "ball"])
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classify = load()
-        for pdf in batches:
-            logits = np.asarray(classify(_arrays(pdf)), dtype=np.float32)
+        for pdf, originals in _few_at_once(batches):
+            prepared = [image_ops.centre_crop(image_ops.resize_short(image_ops.to_colour(img), short), crop)
+                        for img in originals]
+            ready = np.stack([image_ops.normalise(img, PHOTO_MEAN, PHOTO_STD) for img in prepared])
+            logits = np.asarray(classify(ready), dtype=np.float32)
             yield pd.DataFrame({"image_id": pdf["image_id"].astype("int64"),
                                 "collection": pdf["collection"], "logits": list(logits)})
 
@@ -163,20 +183,37 @@ def classify_images(spark: SparkSession, data_dir: str, load: Callable[[], Calla
 # ---------------------------------------------------------------- generation
 
 
-def to_pixel_bytes(x) -> F.Column:
-    """Channel-first floats in [-1, 1] to bytes: floor((x + 1) * 255 / 2), clipped to [0, 255]."""
-    return F.transform(x, lambda v: F.least(F.greatest(F.floor((v + 1) * 255 / 2), F.lit(0)), F.lit(255)).cast("int"))
+def to_pixels(x, shape: tuple[int, int, int], gain: float = 127.5, offset: float = 127.5) -> F.Column:
+    """Channel-first floats of ``shape`` as viewable channel-last bytes; the defaults map [-1, 1] to 0 to 255."""
+    ship_package()
 
+    @F.pandas_udf(BinaryType())
+    def pixels(tensors: pd.Series) -> pd.Series:
+        return tensors.map(lambda t: image_ops.to_bytes(t, shape, gain, offset))
 
-def generate_images(spark: SparkSession, data_dir: str, make_generator: Callable[[], Callable] | None = None,
-                    dim: int = 100, size: int = 32, seed: int = 42, batch_size: int = 256) -> DataFrame:
-    """One generated image per latent vector (one vector per face image), as channel-first pixel values."""
+    return pixels(x)
+
+
+def generated_tensors(spark: SparkSession, data_dir: str, make_generator: Callable[[], Callable] | None = None,
+                      dim: int = 100, size: int = 32, seed: int = 42, batch_size: int = 256) -> DataFrame:
+    """(id, x): the generator's channel-first output for one latent vector per face image."""
     gen = predict_batch_udf(make_generator or linear_tanh_generator(dim, size), return_type=ArrayType(FloatType()),
                             batch_size=batch_size, input_tensor_shapes=[[dim]])
     z = latent_vectors(spark, data_dir, dim=dim, seed=seed)
-    out = z.select("id", gen("z").alias("x"))
-    return out.select("id", F.array(F.lit(3), F.lit(size), F.lit(size)).alias("shape"),
-                      to_pixel_bytes("x").alias("pixels"))
+    return z.select("id", gen("z").alias("x"))
+
+
+def generate_images(spark: SparkSession, data_dir: str, make_generator: Callable[[], Callable] | None = None,
+                    dim: int = 100, size: int = 32, seed: int = 42, path: str | None = None) -> DataFrame:
+    """One generated image per latent vector: ``id``, ``height``, ``width``, ``channels`` and channel-last ``pixels``.
+
+    The images are stored as Parquet in the new folder ``path``, by default one in the checkpoint area.
+    """
+    path = path or scratch_path(spark, "generated-images")
+    made = generated_tensors(spark, data_dir, make_generator, dim, size, seed)
+    made.select("id", F.lit(size).alias("height"), F.lit(size).alias("width"), F.lit(3).alias("channels"),
+                to_pixels("x", (3, size, size)).alias("pixels")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def generated_sample_snapshots(spark: SparkSession, data_dir: str, epoch: int = -1, samples: int = 16,
@@ -197,9 +234,9 @@ def generated_sample_snapshots(spark: SparkSession, data_dir: str, epoch: int =
     for e in epochs:
         gen = predict_batch_udf(linear_tanh_generator(dim, size, seed=1000 + int(e)),
                                 return_type=ArrayType(FloatType()), batch_size=samples, input_tensor_shapes=[[dim]])
-        append_snapshot(fixed.select("id", to_pixel_bytes(gen("z")).alias("pixels")), int(e), root)
+        append_snapshot(fixed.select("id", to_pixels(gen("z"), (3, size, size)).alias("pixels")), int(e), root)
     if not epochs:
-        return spark.createDataFrame([], "id long, pixels array<int>, epoch int")
+        return spark.createDataFrame([], "id long, pixels binary, epoch int")
     return read_snapshot(spark, root, epoch)
 
 
@@ -237,8 +274,6 @@ def adversarial_losses(spark: SparkSession, data_dir: str, smooth: bool = False,
         return pd.Series(score(np.stack(x.to_numpy())).astype(np.float64))
 
     real = face_training_tensors(spark, data_dir).select(F.col("data").alias("x"), F.lit(True).alias("is_real"))
-    fake = generate_images(spark, data_dir).select(
-        F.transform("pixels", lambda p: (p.cast("float") * 2 / 255 - 1).cast("float")).alias("x"),
-        F.lit(False).alias("is_real"))
+    fake = generated_tensors(spark, data_dir).select("x", F.lit(False).alias("is_real"))
     scored = real.unionByName(fake).select(logit("x").alias("logit"), "is_real")
     return adversarial_losses_from_scores(scored, smooth)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from gristmill.functions import pixels
 from gristmill.plans import digit_model, images, inference
 
 
@@ -53,8 +55,38 @@ def test_adversarial_losses_formula(spark):
         assert abs(got.d_loss - d) < 1e-12 and abs(got.g_loss - g) < 1e-12
 
 
-def test_generated_pixels_are_bytes(spark, tiny_dir):
-    out = inference.generate_images(spark, tiny_dir).collect()
-    assert out
+def test_generated_images_are_stored_as_viewable_bytes(spark, tiny_dir, tmp_path):
+    out = inference.generate_images(spark, tiny_dir, size=8, path=str(tmp_path / "made")).collect()
+    latent = {r.id: r.z for r in images.latent_vectors(spark, tiny_dir).collect()}
+    generate = inference.linear_tanh_generator(size=8)()
+    assert {r.id for r in out} == set(latent) and spark.read.parquet(str(tmp_path / "made")).count() == len(out)
     for r in out:
-        assert len(r.pixels) == 3 * 32 * 32 and 0 <= min(r.pixels) and max(r.pixels) <= 255
+        x = generate(np.array([latent[r.id]]))[0].reshape(3, 8, 8).transpose(1, 2, 0)
+        seen = np.frombuffer(r.pixels, np.uint8).reshape(r.height, r.width, r.channels)
+        assert np.abs(seen - (x + 1) * 127.5).max() <= 1.001
+
+
+def test_resize_averages_covered_pixels():
+    img = np.random.default_rng(0).integers(0, 256, (6, 9, 3)).astype(np.uint8)
+    assert np.allclose(pixels.resize_area(img, 3, 3), img.reshape(3, 2, 3, 3, 3).mean(axis=(1, 3)))
+    # Blowing up by whole factors first makes every output pixel an average of whole pixels.
+    fine = img.repeat(4, axis=0).repeat(5, axis=1)
+    assert np.allclose(pixels.resize_area(img, 4, 5), fine.reshape(4, 6, 5, 9, 3).mean(axis=(1, 3)), atol=1e-3)
+
+
+def test_images_are_prepared_for_models():
+    img = np.zeros((96, 128, 3), np.uint8)
+    assert pixels.resize_short(img, 416, 1024).shape == (416, 555, 3)
+    assert pixels.resize_short(np.zeros((10, 100, 1), np.uint8), 416, 1024).shape == (102, 1024, 1)
+    assert pixels.centre_crop(np.arange(35).reshape(5, 7, 1), 3).ravel().tolist() == [9, 10, 11, 16, 17, 18, 23, 24, 25]
+    assert pixels.normalise(np.array([[[0], [255]]], np.uint8), 0.5, 0.25).ravel().tolist() == [-2, 2]
+    assert list(pixels.to_bytes([-1, 0, 1, 2, -1, 0], (3, 1, 2))) == [0, 255, 0, 127, 255, 127]
+
+
+def test_boxes_are_in_original_pixels(spark):
+    img = np.zeros((20, 40, 3), np.uint8)
+    img[5:10, 10:20] = 255
+    df = spark.createDataFrame([(1, 20, 40, 3, bytearray(img.tobytes()))],
+                               "image_id long, height int, width int, channels int, pixels binary")
+    found = inference.run_detector(df, inference.bright_region_detector, slots=2).orderBy("slot").collect()
+    assert [round(v, 3) for v in found[0].box] == [10, 5, 20, 10] and found[1].class_id == -1
