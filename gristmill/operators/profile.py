@@ -145,9 +145,9 @@ def letter_values(df: DataFrame, cols: Sequence[str], by: str, depth: int = 4) -
 def kernel_density(df: DataFrame, col: str, x: Column, label: str, form: str, points: int = 100) -> DataFrame:
     """Gaussian KDE on ``points`` grid points from min - 3h to max + 3h, h = s n^(-1/5).
 
-    One aggregate gives the bandwidth and range; the fixed grid is exploded per
-    value and the kernel averaged per point straight away, so the expansion
-    never reaches a shuffle (only 100 partial sums per task do).
+    One aggregate gives the bandwidth and range. Equal values are counted first,
+    then the fixed grid is exploded per distinct value and the kernel averaged per
+    point straight away, so the expansion never reaches a shuffle.
     """
     vals = df.select(x.cast("double").alias("v")).where(F.col("v").isNotNull())
     st = vals.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
@@ -158,11 +158,11 @@ def kernel_density(df: DataFrame, col: str, x: Column, label: str, form: str, po
     lo, hi = st["lo"] - 3 * h, st["hi"] + 3 * h
     step = (hi - lo) / (points - 1)
     grid = F.array(*[F.lit(i) for i in range(points)])
-    expanded = vals.select("v", F.explode(grid).alias("point"))
+    expanded = vals.groupBy("v").agg(F.count("v").alias("n")).select("v", "n", F.explode(grid).alias("point"))
     gx = F.lit(lo) + F.col("point") * F.lit(step)
     z = (gx - F.col("v")) / F.lit(h)
     kern = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi) * h)
-    return (expanded.groupBy("point").agg(F.avg(kern).alias("density"))
+    return (expanded.groupBy("point").agg((F.sum(kern * F.col("n")) / F.sum("n")).alias("density"))
             .select(F.lit(label).alias("column"), F.lit(form).alias("form"), F.col("point").cast("int"),
                     (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"), "density"))
 
@@ -185,8 +185,8 @@ def pair_grid(df: DataFrame, cols: Sequence[str], by: str, bins: int = 10) -> Da
         elif hi == lo:
             binned[c] = F.when(x.isNotNull(), F.lit(1))
         else:
-            binned[c] = F.least(F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int") + 1,
-                                F.lit(bins))
+            place = F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int") + 1
+            binned[c] = F.when(x.isNotNull(), F.least(place, F.lit(bins)))  # least() alone would skip a null
     structs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), binned[a].alias("bin_a"), binned[b].alias("bin_b"))
                for i, a in enumerate(cols) for b in cols[i + 1:]]
     long = df.select(F.col(by), F.inline(F.array(*structs)))

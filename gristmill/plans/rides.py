@@ -100,7 +100,7 @@ def ride_bootstrap_batch(spark: SparkSession, data_dir: str, n: int = 128, seed:
     """``n`` training instants drawn uniformly with replacement, a function of (seed, draw) only.
 
     Training rows get positions by instant; draws are a table of n rows joined
-    on position (the draws side is bounded by n, so it is broadcast).
+    on position; Spark broadcasts it when it is small.
     """
     train = with_time_split(ride_hours(spark, data_dir).select("instant", "system_id")).where(F.col("split") == "train")
     count = train.count()
@@ -108,7 +108,7 @@ def ride_bootstrap_batch(spark: SparkSession, data_dir: str, n: int = 128, seed:
     draws = (spark.range(n).select(F.col("id").cast("int").alias("draw"))
              .withColumn("position", F.least(F.floor(uniform(seed, "draw") * F.lit(count)).cast("long"),
                                              F.lit(count - 1))))
-    return indexed.join(F.broadcast(draws), "position").select("draw", "instant")
+    return indexed.join(draws, "position").select("draw", "instant")
 
 
 def _fit_gbt(table: DataFrame, max_iter: int = 40, depth: int = 5, seed: int = 42):
