@@ -228,8 +228,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "node", F.col("component").alias("key"), "members")
     chosen = stored(by_slot(classes, sized, "node")[0].join(sized, "node"), "candidates")
     texts = by_slot(docs.select("doc_id", "text"), chosen, "doc_id")[0]
-    again = _named(texts).drop("doc_id")
-    links = stored(_in_groups(chosen.drop("doc_id").join(again, "name"), F.col("members"), _verified_links), "links")
+    # One document speaks for its class, so copies do not send their shingles too. Within a struct, null ids are equal.
+    one = F.struct("doc_id", "name").alias("one")
+    again = _named(texts).select(one, "own_shingles").dropDuplicates(["one"])
+    links = stored(_in_groups(chosen.select("*", one).join(again, "one"), F.col("members"), _verified_links), "links")
     counted = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     linked = (counted.join(connected_components(links.where("a != b").select("a", "b")), "node")
               .join(chosen.select("node", "name"), "node").select("name", "component", "n_links"))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from gristmill.llm import jaccard_join, mixing, personal_data, quality_rules
+from gristmill.llm import columns, jaccard_join, mixing, personal_data, quality_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, words string"
 SENTENCES = [" ".join(f"word{(i * 7 + j * 13) % 97}x{i}" for j in range(12)) + "." for i in range(40)]
@@ -122,3 +122,21 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, None, 8, 9, 10, 11, 12, 13, 13])
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_each_text_is_compared_once_however_many_copies(spark, monkeypatch):
+    """On large tables many ids share the filter's slots; a single slot does the same to a small one."""
+    monkeypatch.setattr(columns, "SLOTS", 1)
+    sent, in_groups = [], jaccard_join._in_groups
+
+    def counted(rows, members, work):
+        if "own_shingles" in rows.columns:
+            sent.extend(r["count"] for r in rows.groupBy("node").count().collect())
+        return in_groups(rows, members, work)
+
+    monkeypatch.setattr(jaccard_join, "_in_groups", counted)
+    near = [CLEAN.replace("word0x0", "changed"), CLEAN.replace("word0x0", "nameless")]
+    rows = [(i, CLEAN) for i in range(50)] + [(7, CLEAN)] * 5 + [(7, near[0])] * 5 + [(None, near[1])] * 5
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sent == [1, 1, 1]
+    assert len(got) == len(rows) and {r.n_links for r in got} == {2} and {r.class_id for r in got} == {0}
