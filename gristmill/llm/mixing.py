@@ -5,8 +5,10 @@ Sources share a number of words by weight; a source never gives more than
 source every document is first taken a whole number of times for certain. The
 rest of the target is sampled: each document draws random odds, divided by its
 odds of inclusion, and documents are taken in that order until the target is
-reached, the last one in part. The order is a fixed hash of seed, id and text,
-so every run and every partitioning gives the same mix.
+reached, the last one in part. Odds of inclusion are equal within a source, so
+no document is favoured and this comes down to simple random sampling. The order
+is a fixed hash of seed, id and text, so every run and every partitioning gives
+the same mix.
 
 No window ever holds a whole source. Words are summed by source and slice of
 the random order first, which finds the slice where the target is reached; only
