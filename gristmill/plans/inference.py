@@ -13,6 +13,7 @@ weights; the stand-ins are simple image statistics, not trained networks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,11 +27,12 @@ from gristmill.functions import pixels as image_ops
 from gristmill.functions.arrays import softmax_at
 from gristmill.plans.images import decoded_catalog, face_training_tensors, latent_vectors
 from gristmill.session import scratch_path, ship_package
-from gristmill.sources.stored import append_snapshot, read_snapshot
+from gristmill.sources.stored import read_snapshot
 from gristmill.sources.tables import read_table
 
 SLOTS = 100
 IMAGES_AT_ONCE = 32
+SAMPLES_A_TASK = 4096
 # Channel means and deviations that classifiers trained on natural photos expect.
 PHOTO_MEAN, PHOTO_STD = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
 DETECTION_SCHEMA = "image_id long, slot int, class_id int, score float, box array<float>"
@@ -216,27 +218,49 @@ def generate_images(spark: SparkSession, data_dir: str, make_generator: Callable
     return spark.read.parquet(path)
 
 
-def generated_sample_snapshots(spark: SparkSession, data_dir: str, epoch: int = -1, samples: int = 16,
-                               dim: int = 100, size: int = 32, path: str | None = None) -> DataFrame:
+def generated_sample_snapshots(spark: SparkSession, data_dir: str, epoch: int = -1, samples: int | None = None,
+                               dim: int = 100, size: int = 32, path: str | None = None,
+                               load: Callable[[int], Callable] | None = None) -> DataFrame:
     """Store generated samples for every epoch logged by the generator runs, then read one back.
 
-    The same fixed latent vectors are used every epoch, so epochs show how the
-    generator changes; here the stand-in generator is re-seeded per epoch.
-    Epochs are those of runs logging adversarial losses, or of the whole log
-    when none does. ``epoch=-1`` reads the latest stored epoch.
+    ``load`` builds the generator as it was after a given epoch; the stand-in is
+    re-seeded per epoch. The same latent vectors are used every epoch, one per
+    face image unless ``samples`` is given, so epochs show how the generator
+    changes. Epochs are those of runs logging adversarial losses, or of the whole
+    log when none does. ``epoch=-1`` reads the latest stored epoch.
+
+    The samples are stored as Parquet in the new folder ``path``, by default one in the checkpoint area.
     """
+    load = load or (lambda e: linear_tanh_generator(dim, size, seed=1000 + e)())
     log = read_table(spark, data_dir, "train_log")
     gan = log.where(F.col("series").isin("d_loss", "g_loss"))
     epochs = sorted(r[0] for r in gan.select("epoch").distinct().collect()) or \
         sorted(r[0] for r in log.select("epoch").distinct().collect())
     fixed = latent_vectors(spark, data_dir, n=samples, dim=dim, seed=42)
-    root = path or scratch_path(spark, "generated-samples")
-    for e in epochs:
-        gen = predict_batch_udf(linear_tanh_generator(dim, size, seed=1000 + int(e)),
-                                return_type=ArrayType(FloatType()), batch_size=samples, input_tensor_shapes=[[dim]])
-        append_snapshot(fixed.select("id", to_pixels(gen("z"), (3, size, size)).alias("pixels")), int(e), root)
-    if not epochs:
+    total = fixed.count() * len(epochs)
+    if not total:
         return spark.createDataFrame([], "id long, pixels binary, epoch int")
+    ship_package()
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loaded, generate = None, None
+        for pdf in batches:
+            for e, rows in pdf.groupby("epoch"):
+                if e != loaded:
+                    loaded, generate = e, load(int(e))
+                for at in range(0, len(rows), IMAGES_AT_ONCE):
+                    part = rows.iloc[at:at + IMAGES_AT_ONCE]
+                    x = np.asarray(generate(np.stack(part["z"].to_numpy())), dtype=np.float32)
+                    yield pd.DataFrame({"id": part["id"].to_numpy(), "x": list(x.reshape(len(part), -1)),
+                                        "epoch": int(e)})
+
+    # In order of epochs, a task loads few generators, each of them once.
+    every = fixed.crossJoin(F.broadcast(spark.createDataFrame([(int(e),) for e in epochs], "epoch int")))
+    made = (every.repartitionByRange(math.ceil(total / SAMPLES_A_TASK), "epoch", "id")
+            .sortWithinPartitions("epoch", "id")
+            .mapInPandas(per_partition, "id long, x array<float>, epoch int"))
+    root = path or scratch_path(spark, "generated-samples")
+    made.select("id", to_pixels("x", (3, size, size)).alias("pixels"), "epoch").write.partitionBy("epoch").parquet(root)
     return read_snapshot(spark, root, epoch)
 
 

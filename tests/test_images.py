@@ -66,6 +66,22 @@ def test_generated_images_are_stored_as_viewable_bytes(spark, tiny_dir, tmp_path
         assert np.abs(seen - (x + 1) * 127.5).max() <= 1.001
 
 
+def test_snapshots_hold_one_sample_per_face_and_epoch(spark, tiny_dir, tmp_path, monkeypatch):
+    def load(epoch):
+        return lambda z: np.repeat(z[:, :1] / (epoch + 2), 3 * 4 * 4, axis=1)
+
+    monkeypatch.setattr(inference, "SAMPLES_A_TASK", 10)
+    path = str(tmp_path / "samples")
+    last = inference.generated_sample_snapshots(spark, tiny_dir, size=4, path=path, load=load)
+    latent = {r.id: r.z[0] for r in images.latent_vectors(spark, tiny_dir).collect()}
+    epochs = {r.epoch for r in spark.read.parquet(f"{tiny_dir}/train_log.parquet").select("epoch").distinct().collect()}
+    stored = {(r.epoch, r.id): r.pixels for r in spark.read.parquet(path).collect()}
+    assert set(stored) == {(e, i) for e in epochs for i in latent} and {r.epoch for r in last.collect()} == {max(epochs)}
+    for (e, i), made in stored.items():
+        seen = np.frombuffer(made, np.uint8)
+        assert len(seen) == 48 and np.abs(seen - (latent[i] / (e + 2) + 1) * 127.5).max() <= 1.001
+
+
 def test_resize_averages_covered_pixels():
     img = np.random.default_rng(0).integers(0, 256, (6, 9, 3)).astype(np.uint8)
     assert np.allclose(pixels.resize_area(img, 3, 3), img.reshape(3, 2, 3, 3, 3).mean(axis=(1, 3)))
