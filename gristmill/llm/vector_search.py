@@ -8,8 +8,9 @@ are clearly nearer to a neighbour already kept than to the vector itself; the
 factor ``spread`` relaxes that rule and so keeps some long edges. Kept edges
 also run back, pruned by the same rule.
 
-Each shard is asked for every query by beam search, many queries at a time, and
-ranks what it found by exact distance on the original vectors. The best of all
+Each shard is asked for every query by beam search and ranks what it found by
+exact distance on the original vectors. Queries come in blocks of bounded size,
+and each block meets each finished graph in a task of its own. The best of all
 shards are merged and equal vectors take their places again by id.
 
 Vectors that are null, all zero, or hold null or non-finite values take no part.
@@ -26,23 +27,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from gristmill.llm.columns import read_table, stored
 from gristmill.session import ship_package
 
 SHARD = 8192
+BLOCK = 32768
 AT_ONCE = 256
 ROUNDS = 4
 
 
 class VectorGraph:
-    """A directed graph over the rows of ``x``; every row has at most ``degree`` neighbours."""
+    """A directed graph over the rows of ``x``; every row has at most ``degree`` neighbours.
 
-    def __init__(self, x: np.ndarray, degree: int = 32, beam: int = 64, spread: float = 1.2, seed: int = 3):
+    With the ``edges`` of a finished graph over the same rows, nothing is built again.
+    """
+
+    def __init__(self, x: np.ndarray, degree: int = 32, beam: int = 64, spread: float = 1.2, seed: int = 3,
+                 edges: np.ndarray | None = None):
         self.x, self.degree = x.astype(np.float32), min(degree, max(1, len(x) - 1))
+        self.start = int(((self.x - self.x.mean(0)) ** 2).sum(1).argmin())
+        if edges is not None:
+            self.edges, self.degree = edges, edges.shape[1]
+            return
         rng, n = np.random.default_rng(seed), len(x)
         self.edges = rng.integers(0, n, (n, self.degree))
-        self.start = int(((self.x - self.x.mean(0)) ** 2).sum(1).argmin())
         for factor in (1.0, spread):
             # Edges run back after each of a few rounds, so that later points already find earlier ones.
             for points in np.array_split(rng.permutation(n), ROUNDS):
@@ -124,15 +134,27 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(values.flatten()).reshape(len(values), -1)
 
 
+def _in_order(points: pa.Table) -> pa.Table:
+    return points.sort_by([("least", "ascending"), ("vector_id", "ascending")])
+
+
+def _index_shard(points: pa.Table) -> pa.Table:
+    """Add each point's ``edges``: places of its neighbours among the shard's points in order."""
+    points = _in_order(points)
+    edges = VectorGraph(_matrix(points["embedding"])).edges.astype("<i4")
+    return points.append_column("edges", pa.array([e.tobytes() for e in edges], pa.binary()))
+
+
 def _search_shard(k: int, beam: int):
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         parts = []
         if len(points) and len(queries):
-            points = points.sort_by([("least", "ascending"), ("vector_id", "ascending")])
+            points = _in_order(points)
             least = points["least"].to_numpy()
             x, q = _matrix(points["embedding"]), _matrix(queries["embedding"])
             ids, query_ids = points["vector_id"].to_numpy(), queries["vector_id"].to_numpy()
-            graph = VectorGraph(x)
+            edges = np.frombuffer(b"".join(points["edges"].to_pylist()), "<i4").reshape(len(x), -1)
+            graph = VectorGraph(x, edges=edges.astype(np.int64))
             for i in range(0, len(q), AT_ONCE):
                 part = q[i:i + AT_ONCE]
                 found, away = graph.search(part.astype(np.float32), beam)
@@ -150,7 +172,8 @@ def _search_shard(k: int, beam: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, beam: int = 256, shard: int = SHARD) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, beam: int = 256, shard: int = SHARD,
+                       block: int = BLOCK) -> DataFrame:
     """The ``k`` nearest other rows of every row for which ``is_query`` holds, by Euclidean distance."""
     e = F.col("embedding")
     fit = (F.size(e) > 0) & F.forall(e, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) \
@@ -167,12 +190,18 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, beam: int = 25
     shards = max(1, math.ceil(named.count() / shard))
     length = F.size("embedding")
     points = named.withColumn("shard", F.pmod(F.xxhash64("vector_id"), F.lit(shards))).withColumn("length", length)
-    asked = (named.where("asks").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-             .withColumn("length", length))
+    asking = named.where("asks").withColumn("length", length)
+    blocks = max(1, math.ceil(asking.count() / block))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    asked = asking.withColumn("block", F.pmod(F.xxhash64("vector_id"), F.lit(blocks))).withColumn("shard", each(shards))
     ship_package(vectors.sparkSession)
     columns = ["length", "shard", "vector_id", "least", "embedding"]
-    found = (points.select(columns).groupBy("length", "shard")
-             .cogroup(asked.select(columns).groupBy("length", "shard"))
+    wanted = points.join(F.broadcast(asking.select("length").distinct()), "length", "left_semi").select(columns)
+    graphs = wanted.groupBy("length", "shard").applyInArrow(
+        _index_shard, StructType([*wanted.schema, StructField("edges", BinaryType())]))
+    keys = ["length", "shard", "block"]
+    found = (graphs.withColumn("block", each(blocks)).groupBy(keys)
+             .cogroup(asked.select("block", *columns).groupBy(keys))
              .applyInArrow(_search_shard(k + 1, beam), "asked long, vector_id long, score double"))
     first = lambda keys, order, n: F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) <= n
     # A vector's own copies come with it, and the query itself is one of them: k + 1 of each are enough.

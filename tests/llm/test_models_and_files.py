@@ -164,3 +164,24 @@ def test_neighbours_match_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(700), away)) if i != q][:10]
         hits += len(set(ids) & set(best))
     assert hits >= 0.9 * 10 * len(found) and found[0] == list(range(300, 310))
+
+
+def test_no_task_holds_all_queries(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    x = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    ask = lambda **options: sorted(vector_search.nearest_neighbours(table, F.col("vec_id") % 5 == 0, shard=300,
+                                                                    **options).collect())
+    at_once = ask()
+    search_shard = vector_search._search_shard
+
+    def bounded(k, beam):
+        search = search_shard(k, beam)
+
+        def run(points, queries):
+            assert len(queries) < 60, "120 queries in blocks of about 30"
+            return search(points, queries)
+        return run
+
+    monkeypatch.setattr(vector_search, "_search_shard", bounded)
+    assert len(at_once) == 1200 and ask(block=30) == at_once
