@@ -8,6 +8,7 @@ reproducible across engines and across any partitioning of the input.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +36,13 @@ def uniform_sql(seed_sql: str, key_sql: str) -> str:
     """The same uniform written for DuckDB, for reference queries."""
     return (f"(('0x' || substr(md5({seed_sql} || ':' || {key_sql}), 1, 13))::BIGINT "
             f"/ 4503599627370496.0)")
+
+
+def mix64(keys: np.ndarray, *seeds: int) -> np.ndarray:
+    """Uniform values in [0, 1) from 64-bit keys and seeds, for use inside Arrow batches."""
+    out = keys.astype(np.int64).view(np.uint64)
+    for s in (*seeds, 0):
+        out = (out ^ np.uint64(s)) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        out = out ^ (out >> np.uint64(29))
+    return (out >> np.uint64(11)) / float(1 << 53)
