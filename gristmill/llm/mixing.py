@@ -3,16 +3,16 @@
 Sources share a number of words by weight; a source never gives more than
 ``cap`` times what it has, and what it cannot give goes to the others. Within a
 source every document is first taken a whole number of times for certain. The
-rest of the target is sampled: each document draws random odds, divided by its
-odds of inclusion, and documents are taken in that order until the target is
-reached, the last one in part. Odds of inclusion are equal within a source, so
-no document is favoured and this comes down to simple random sampling. The order
-is a fixed hash of seed, id and text, so every run and every partitioning gives
-the same mix.
+rest of the target is sampled with unequal odds: the odds that a document is
+taken once more grow with the square root of its length, up to certainty, with one factor for each
+source, so that the expected words are what the target lacks. Each document draws
+random odds, which are divided by its odds of inclusion, and documents are taken in
+that order until the target is reached, the last one in part. The draw is a fixed
+hash of seed, id and text, so every run and every partitioning gives the same mix.
 
 No window ever holds a whole source. Words are summed by source and slice of
 the random order first, which finds the slice where the target is reached; only
-that slice is put in order.
+that slice is put in order. The number of slices grows with the documents.
 
 Null texts have no words and are never taken. A null source is a source of its
 own, last in order. Repeated rows draw alike and share alike. An empty table
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from gristmill.llm.columns import GAP, WORD, read_table, stored, word_count
 from gristmill.operators.ordering import row_index
 
-SLICES = 1024
+#: Documents in one slice of the random order, on average, and the least number of slices.
+PER_SLICE, SLICES = 100_000, 1024
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, cap: float) -> DataFrame:
@@ -64,45 +65,79 @@ def _draw(seed: int) -> Column:
     return (bits + 0.5) / F.lit(float(1 << 52))
 
 
+def _length_class(size: Column) -> Column:
+    """Documents whose lengths have as many binary digits have equal odds."""
+    return F.length(F.bin(size))
+
+
+def _chance(factor: Column, size: Column) -> Column:
+    """The odds of inclusion: the factor of the source times the square root of the typical length of the class."""
+    return F.when(size > 0, F.least(F.lit(1.0), factor * F.pow(F.lit(2.0), _length_class(size) / 2))).otherwise(0.0)
+
+
+def inclusion_factors(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add ``factor`` to sources: with it, the expected words of a sample are those that are ``missing``.
+
+    Longer documents reach certainty first. For each number of classes that have reached it, the others share what is
+    left; the first number that leaves none of the others above certainty is right.
+    """
+    classes = (sized.where("size > 0").groupBy("source", _length_class(F.col("size")).alias("class"))
+               .agg(F.sum("size").alias("words"), F.pow(F.lit(2.0), F.col("class") / 2).alias("weight")))
+    listed = classes.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("weight", "words")), False).alias("own"))
+    total = lambda part, value: F.aggregate(part, F.lit(0.0), lambda a, c: a + value(c))
+    rest = lambda i: F.slice("own", i + 1, F.size("own"))
+    factor = lambda i: ((F.col("missing") - total(F.slice("own", F.lit(1), i), lambda c: c["words"]))
+                        / total(rest(i), lambda c: c["words"] * c["weight"]))
+    fits = F.filter(F.transform(F.sequence(F.lit(0), F.size("own") - 1), lambda i: F.struct(
+        factor(i).alias("factor"), F.get("own", i)["weight"].alias("weight"))),
+        lambda f: f["factor"] * f["weight"] <= 1 + 1e-12)
+    return (_on_source(sources, listed, "left")
+            .withColumn("factor", F.coalesce(F.get(fits, F.lit(0))["factor"], F.lit(0.0))).drop("own"))
+
+
 def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0,
                 seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Sizes and random draws of all documents, and per source what to take.
 
-    ``copies`` is the certain number of whole copies. Documents whose odds lie
+    ``copies`` is the certain number of whole copies. Documents whose rank lies
     below ``cut`` are taken once more; those at ``cut`` give ``part`` of their words.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                _draw(seed).alias("draw")), "document-sizes")
-    totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")),
+                    "source-sizes")
+    slices = max(SLICES, (totals.agg(F.max("n")).first()[0] or 0) // PER_SLICE)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    sources = (source_targets(totals, weights, share, cap)
+    sources = (source_targets(totals.drop("n"), weights, share, cap)
                .withColumn("copies", F.floor(rate).cast("long"))
-               .withColumn("chance", rate - F.col("copies"))
                .withColumn("missing", F.col("target") - F.col("copies") * F.col("source_size"))
-               .select("source", "source_size", "target", "copies", "chance", "missing"))
-    slice_of = F.floor(F.col("draw") * SLICES).cast("int")
-    by_slice = sized.groupBy("source", slice_of.alias("slice")).agg(F.sum("size").alias("words"))
+               .select("source", "source_size", "target", "copies", "missing"))
+    sources = stored(inclusion_factors(sized, sources), "inclusion-factors")
+    ranked = (_on_source(sized.where("size > 0"), sources.select("source", "factor", "missing").where("missing > 0"))
+              .withColumn("rank", _rank(F.col("draw"), F.col("size")))
+              .withColumn("slice", F.floor(F.col("rank") / (1 + F.col("rank")) * slices).cast("int")))
+    by_slice = ranked.groupBy("source", "slice", "missing").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    reached = (_on_source(by_slice.withColumn("upto", upto), sources)
+    reached = (by_slice.withColumn("upto", upto)
                .where((F.col("upto") >= F.col("missing")) & (F.col("upto") - F.col("words") < F.col("missing")))
-               .select("source", "slice", (F.col("missing") - F.col("upto") + F.col("words")).alias("left")))
-    reached = stored(reached, "reached-slices")
-    inside = _on_source(sized.withColumn("slice_", slice_of), reached).where("slice_ = slice")
-    in_order = Window.partitionBy("source").orderBy("draw")
-    ties = inside.groupBy("source", "draw", "left").agg(F.sum("size").alias("words"))
+               .select("source", F.col("slice").alias("last"),
+                       (F.col("missing") - F.col("upto") + F.col("words")).alias("left")))
+    inside = _on_source(ranked, stored(reached, "reached-slices")).where("slice = last")
+    in_order = Window.partitionBy("source").orderBy("rank")
+    ties = inside.groupBy("source", "rank", "left").agg(F.sum("size").alias("words"))
     cut = (ties.withColumn("upto", F.sum("words").over(in_order))
            .where((F.col("upto") >= F.col("left")) & (F.col("upto") - F.col("words") < F.col("left")))
-           .select("source", F.col("draw").alias("cut"),
+           .select("source", F.col("rank").alias("cut"),
                    ((F.col("left") - F.col("upto") + F.col("words")) / F.col("words")).alias("part")))
     plan = _on_source(sources, cut, "left").select(
-        "source", "source_size", "target", "copies", "chance", _odds(F.col("cut")).alias("cut"),
-        F.coalesce("part", F.lit(0.0)).alias("part"))
+        "source", "source_size", "target", "copies", "factor", "cut", F.coalesce("part", F.lit(0.0)).alias("part"))
     return sized, stored(plan, "mixing-plan")
 
 
-def _odds(draw: Column) -> Column:
-    """Random odds over the odds of inclusion, the rank of Pareto sampling."""
-    return (draw / (1 - draw)) / (F.col("chance") / (1 - F.col("chance")))
+def _rank(draw: Column, size: Column) -> Column:
+    """Random odds over the odds of inclusion, by which Pareto sampling orders documents; 0 for certain ones."""
+    chance = _chance(F.col("factor"), size)
+    return F.when(chance > 0, (draw / (1 - draw)) * (1 - chance) / chance)
 
 
 def _on_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -112,10 +147,10 @@ def _on_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFra
 
 
 def _taken() -> Column:
-    rank = _odds(F.col("draw"))
+    rank = _rank(F.col("draw"), F.col("size"))
     once_more = (F.when(rank < F.col("cut"), F.col("size"))
                  .when(rank == F.col("cut"), F.round(F.col("part") * F.col("size")).cast("long")).otherwise(0))
-    return F.col("copies") * F.col("size") + F.when(F.col("chance") > 0, once_more).otherwise(0)
+    return F.col("copies") * F.col("size") + once_more
 
 
 def mix_documents(docs: DataFrame, seed: int = 17, **options) -> DataFrame:

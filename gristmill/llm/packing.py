@@ -100,8 +100,9 @@ def _places(patterns: list[tuple[int, list[int]]]) -> list[tuple[int, int, int,
 def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a stored table of pieces.
 
-    Pieces of one length are ranked in ranges of a hash, so that a length held
-    by a large share of all pieces is ranked by many tasks. The table of places
+    Pieces are numbered as they are stored, ranked without their ids and joined with them afterwards. Pieces of one
+    length are ranked in ranges of a hash, so that a length held by a large share
+    of all pieces is ranked by many tasks, also where rows repeat. The table of places
     has at most a few slots per length and filling level, whatever the corpus.
     """
     spark = pieces.sparkSession
@@ -109,16 +110,19 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     places = spark.createDataFrame(_places(pack_histogram(counts, size)),
                                    "p_length long, rank_from long, rank_to long, sequence_from long, offset long")
     ranges = max(1, -(-sum(counts.values()) // ROWS_PER_RANGE))
-    ranged = pieces.withColumn("_range", F.pmod(F.xxhash64("doc_id", "start"), F.lit(ranges)))
+    numbered = pieces.withColumn("_piece", F.monotonically_increasing_id())
+    keys = ["doc_id", "start", "ids_crc32", "_piece"]
+    ranged = numbered.select("length", *keys, F.pmod(F.xxhash64(*keys), F.lit(ranges)).alias("_range"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy("length", "_range").count().select("length", "_range", before.alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("length", "_range").orderBy("doc_id", "start", "ids_crc32"))
+    inside = F.row_number().over(Window.partitionBy("length", "_range").orderBy(*keys))
     ranked = (ranged.withColumn("_row", inside).join(offsets, ["length", "_range"])
               .withColumn("_rank", F.col("_before") + F.col("_row") - 1))
     slot = (F.col("length") == F.col("p_length")) & (F.col("_rank") >= F.col("rank_from")) \
         & (F.col("_rank") < F.col("rank_to"))
     sequence = F.col("sequence_from") + F.col("_rank") - F.col("rank_from")
-    return ranked.join(F.broadcast(places), slot).select(*pieces.columns, sequence.alias("sequence_id"), "offset")
+    placed = ranked.join(F.broadcast(places), slot).select("_piece", sequence.alias("sequence_id"), "offset")
+    return numbered.join(placed, "_piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 2048, end_id: int = 1,

@@ -27,6 +27,15 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CONTEXT_CHARS = 40
 THRESHOLD = 0.6
+#: Characters of an international bank account number after its two check digits, by country.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FI FK FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "LY PT ST", 22: "IS TR", 23: "BI DJ FR GR IT MC MR SM", 24: "AL AZ BY CY DO GT HU LB NI PL SV",
+    25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+#: Code points in one piece of a text that is cut up for masking.
+PIECE = 4096
 
 
 def _digits(match: Column) -> Column:
@@ -64,7 +73,9 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", r"\bip\b|address|host|server", 0.7, True),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", "card|visa|credit|carte|tarjeta|karte", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", "phone|call|tel|mobile|fax", 0.7, True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "",
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+        rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}+" for n, c in ACCOUNT_LENGTHS.items())
+        + ")(?![A-Za-z0-9])", "",
          "iban|account|konto|compte|cuenta", 0.8, False),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", "ssn|social security|national id",
          0.4, False),
@@ -94,17 +105,18 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
     """Valid spans of one kind, as offsets in code points.
 
     The matches and the text between them, in turn, make up the whole text, so
-    the lengths of both give every offset in one walk.
+    the lengths of both give every offset in one walk. The text on either side of a
+    match, up to the next match, is its context.
     """
     gaps = F.split(text, kind.pattern, -1)
-    near = lambda a, b: F.lower(F.substring(text, F.greatest(F.lit(1), a + 1 - CONTEXT_CHARS),
-                                            b - a + 2 * CONTEXT_CHARS))
+    near = lambda pair: F.lower(F.concat(F.right(pair["gap"], F.lit(CONTEXT_CHARS)), F.lit(" "),
+                                         F.left(pair["next"], F.lit(CONTEXT_CHARS))))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
-                        (F.lit(kind.score) + F.when(near(start, end).rlike(kind.context), 0.2).otherwise(0.0))
+                        (F.lit(kind.score) + F.when(near(pair).rlike(kind.context), 0.2).otherwise(0.0))
                         .alias("score"))
         return F.struct(end.alias("at"), F.when(_valid(kind.name, pair["match"]), F.array_append(state["found"], span))
                         .otherwise(state["found"]).alias("found"))
@@ -112,7 +124,10 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
     none = F.array().cast(f"array<{_SPAN}>")
 
     def walk(matches: Column) -> Column:
-        pairs = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+        sides = let(gaps, lambda g: F.zip_with(g, F.slice(g, 2, F.size(g)), lambda a, b: F.struct(
+            a.alias("gap"), b.alias("next"))))
+        pairs = F.zip_with(matches, sides, lambda m, s: F.struct(m.alias("match"), s["gap"].alias("gap"),
+                                                                 s["next"].alias("next")))
         whole = F.filter(pairs, lambda p: p["match"].isNotNull())
         return F.when(F.size(matches) > 0, F.aggregate(
             whole, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])).otherwise(none)
@@ -135,15 +150,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f"<{k.name.upper()}>") for k in KINDS])
     none = F.array().cast("array<string>")
 
+    def between(start: Column, end: Column | None = None) -> Column:
+        """The text from ``start`` to ``end``, read from the pieces that hold it and not from the beginning."""
+        first, last = F.floor(start / PIECE).cast("int"), F.size("pieces") if end is None else F.floor(end / PIECE)
+        own = F.array_join(F.slice("pieces", first + 1, last.cast("int") - first + 1), "")
+        return F.substr(own, start % PIECE + 1, F.length(own) if end is None else end - start)
+
     def step(state: Column, s: Column) -> Column:
-        new = F.concat(F.substr(F.col("text"), state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))
+        new = F.concat(between(state["at"], F.greatest(state["at"], s["start"])), F.get(names, s["kind"]))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= state["at"], F.array_append(state["parts"], new))
                         .otherwise(state["parts"]).alias("parts"))
 
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), none.alias("parts")), step,
-                         lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(F.col("text"), s["at"] + 1)))
-    found = find_personal_data(docs).withColumn("masked", F.when(F.size("spans") > 0, masked))
+                         lambda s: F.concat(F.array_join(s["parts"], ""), between(s["at"])))
+    pieces = F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+    found = find_personal_data(docs).withColumn("pieces", pieces).withColumn(
+        "masked", F.when(F.size("spans") > 0, masked))
     new = {"text": F.coalesce("masked", F.col("row.text")),
            "n_chars": F.when(F.col("masked").isNotNull(), F.length("masked").cast("long"))
            .otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None}

@@ -88,14 +88,14 @@ class ToxicField:
     def _score(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            found = self.known[word] = self.bias + sum(self.weights.get(f, 0.0) for f in features(word))
+            found = self.known[word] = self.bias + sum(self.weights.get(f, 0.0) for f in features(word.lower()))
         return found
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         """Score and toxic spans (start and end in code points) of each text."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        words = [WORDS.findall(t.lower()) for t in texts]
+        words = [WORDS.findall(t) for t in texts]  # not lower-cased as a whole, which can move what follows
         lengths = np.array([len(w) for w in words], np.int64)
         scores = np.fromiter((s for w in words for s in map(self._score, w)), float, int(lengths.sum()))
         odds, _, _ = log_odds(scores, Layout(lengths), self.moves)
@@ -106,7 +106,7 @@ class ToxicField:
             if n:
                 result[i] = 1 / (1 + np.exp(-own.max()))
             hits = set(np.flatnonzero(own > 0).tolist())
-            spans.append([m.span() for k, m in enumerate(WORDS.finditer(texts[i].lower())) if k in hits]
+            spans.append([m.span() for k, m in enumerate(WORDS.finditer(texts[i])) if k in hits]
                          if hits else [])
         return result, spans
 
@@ -135,7 +135,7 @@ def _toxic_features(docs: list[np.ndarray], toxic: np.ndarray, vocabulary: list[
 def fit_field(sample: list[tuple[str, int]], steps: int = 60, rate: float = 0.5, decay: float = 1e-6) -> ToxicField:
     """Fit the field on (text, label) pairs by Adam steps on the log-likelihood of the word tags."""
     codes: dict[str, int] = {}
-    docs = [np.array([codes.setdefault(w, len(codes)) for w in WORDS.findall(t.lower())], np.int64) for t, _ in sample]
+    docs = [np.array([codes.setdefault(w.lower(), len(codes)) for w in WORDS.findall(t)], np.int64) for t, _ in sample]
     toxic, vocabulary = np.array([y for _, y in sample]), list(codes)
     marked = _toxic_features(docs, toxic, vocabulary) if len(set(toxic.tolist())) == 2 else set()
     if not marked:

@@ -130,6 +130,13 @@ def test_field_finds_the_planted_words():
     assert scores[-2] == 0 and all(t[a:b].startswith("vileword") for (t, _), own in zip(sample[300:], spans) for a, b in own)
 
 
+def test_spans_fit_texts_whose_lower_case_is_longer():
+    field = toxic_spans.ToxicField({"w:vile": 20.0}, -10.0, np.zeros((2, 2)))
+    text = "İİİ a VILE word"
+    scores, spans = field.tag([text, "", "İ"])
+    assert [text[a:b] for a, b in spans[0]] == ["VILE"] and scores[0] > 0.99 and scores[1] == 0 and not spans[2]
+
+
 def test_marginals_equal_all_tag_sequences():
     rng = np.random.default_rng(0)
     moves, scores = rng.normal(size=(2, 2)), rng.normal(size=9)

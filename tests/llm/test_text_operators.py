@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gristmill.llm import columns, jaccard_join, mixing, personal_data, quality_rules
 
@@ -87,10 +89,23 @@ def test_masking_leaves_other_text_alone(docs):
     assert hashlib.sha256(texts[12].encode()).digest() == hashlib.sha256(ROWS[13][1].encode()).digest()
 
 
-def test_account_numbers_need_the_right_remainder(spark):
-    rows = [(1, "account GB82 WEST 1234 5698 7654 32 ok"), (2, "account GB83 WEST 1234 5698 7654 32 ok")]
-    got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [any(s.kind == 4 for s in r.spans) for r in got] == [True, False]
+def test_account_numbers_need_the_right_length_and_remainder(spark):
+    """Sample numbers from public documentation, no real accounts."""
+    texts = {"account GB82 WEST 1234 5698 7654 32 ok": 35, "account GB83 WEST 1234 5698 7654 32 ok": None,
+             "IBAN DE89 3704 0044 0532 0130 00 Bank": 32, "IBAN DE89370400440532013000 BIC COBADEFFXXX": 27,
+             "IBAN DE89 3704 0044 0532 0130 00": 32, "IBAN DE89 3704 0044 0532 0130 0": None}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ends = {r.text: [s.end for s in r.spans if s.kind == 4] for r in personal_data.find_personal_data(rows).collect()}
+    assert ends == {t: [e] if e else [] for t, e in texts.items()}
+
+
+def test_long_texts_with_many_spans_are_masked_whole(spark):
+    """Made-up addresses; pieces of the text and spans cut each other everywhere."""
+    text = "".join(f"é{i} at 10.0.{i % 256}.7 or a{i}@b.org, {'x' * (i % 97)}\n" for i in range(3000))
+    row = spark.createDataFrame([(1, text), (2, "𝄞" * 5000 + " 10.0.0.1")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(row).collect()}
+    assert masked[1] == re.sub(r"a\d+@b\.org", "<EMAIL>", re.sub(r"10\.0\.\d+\.7", "<IP>", text))
+    assert masked[2] == "𝄞" * 5000 + " <IP>"
 
 
 def test_every_source_meets_its_target(docs):
@@ -106,6 +121,25 @@ def test_every_source_meets_its_target(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    rng = random.Random(4)
+    made = [(i, " ".join(f"w{i}" for _ in range(rng.choice([3, 20, 150, 900]))), f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string").persist()
+    taken, runs = Counter(), 30
+    for seed in range(runs):
+        sized, plan = mixing.mixing_plan(docs, share=0.6, seed=seed)
+        chance = mixing._chance(F.col("factor"), F.col("size")).alias("chance")
+        rows = mixing._on_source(sized, plan).select("source", "size", "copies", mixing._taken().alias("taken"), chance).collect()
+        for r in rows:
+            taken[r.source, r.size, round(r.copies + r.chance, 9)] += r.taken / r.size
+    number = Counter((r.source, r.size, round(r.copies + r.chance, 9)) for r in rows)
+    assert len({c for _, _, c in number}) > 6
+    assert all(abs(taken[k] / (n * runs) - k[2]) < 0.06 for k, n in number.items())
+    for source in {r.source for r in plan.collect()}:
+        expected = sum(n * size * odds for (s, size, odds), n in number.items() if s == source)
+        assert abs(expected - plan.where(F.col("source") == source).first().target) < 1e-3 * expected
+
+
 def _shingles(text):
     w = _words((text or "").lower())
     return frozenset(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()
