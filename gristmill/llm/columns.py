@@ -61,3 +61,22 @@ def by_slot(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, Data
     slots = F.broadcast(stored(ids.select(slot.alias("_slot")).distinct(), "slots"))
     at = slot == F.col("_slot")
     return df.join(slots, at, "left_semi"), df.join(slots, at, "left_anti")
+
+
+#: A key with more than this share of all rows is dealt over several tasks, so at most this many keys are.
+SHARES = 1024
+
+
+def join_dealt(rows: DataFrame, per_key: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with the one row that ``per_key`` has for each key.
+
+    ``per_key.n`` is the number of rows of a key, ``total`` that of all keys. The row of a busy key is copied to all
+    tasks that its rows are dealt to.
+    """
+    deals = F.ceil(F.col("n") * SHARES / total).cast("int")
+    busy = per_key.where(F.col("n") * SHARES > total).select(F.col(key).alias("_key"), deals.alias("_deals"))
+    others = [c for c in rows.columns if c != key]
+    left = (rows.join(F.broadcast(busy), F.col(key) == F.col("_key"), "left")
+            .withColumn("_deal", F.when(F.col("_deals") > 0, F.pmod(F.xxhash64(*others), "_deals").cast("int")).otherwise(0)))
+    right = per_key.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), deals) - 1)))
+    return left.drop("_key", "_deals").join(right, [key, "_deal"]).drop("_deal", "n")

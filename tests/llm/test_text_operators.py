@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gristmill.llm import columns, jaccard_join, mixing, personal_data, quality_rules
+from gristmill.llm import columns, components, jaccard_join, mixing, personal_data, quality_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row string, words string"
 SENTENCES = [" ".join(f"word{(i * 7 + j * 13) % 97}x{i}" for j in range(12)) + "." for i in range(40)]
@@ -158,6 +158,14 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_components_of_a_hub_and_a_chain(spark):
+    """One node with 3,000 neighbours, which is dealt over many tasks, a chain, and a pair."""
+    edges = [(5000 - i, 7000) for i in range(3000)] + [(10000 + i, 10001 + i) for i in range(60)] + [(1, 2), (2, 1), (3, 3)]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    want = {**{i: 2001 for i in (*range(2001, 5001), 7000)}, **{10000 + i: 10000 for i in range(61)}, 1: 1, 2: 1}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want
+
+
 def test_each_text_is_compared_once_however_many_copies(spark, monkeypatch):
     """On large tables many ids share the filter's slots; a single slot does the same to a small one."""
     monkeypatch.setattr(columns, "SLOTS", 1)
