@@ -26,6 +26,34 @@ def resize_area(img: np.ndarray, height: int, width: int) -> np.ndarray:
     return (_cover(w, width) @ rows).astype(np.float32)
 
 
+@functools.lru_cache(maxsize=256)
+def _between(source: int, target: int) -> np.ndarray:
+    """(target, source) weights that interpolate between the centres of the two nearest source pixels."""
+    at = np.clip((np.arange(target) + 0.5) * source / target - 0.5, 0, source - 1)
+    return np.clip(1 - np.abs(at[:, None] - np.arange(source)), 0, None)
+
+
+def resize_bilinear(img: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Resize by interpolating between pixel centres; positions outside the photo take its edge."""
+    h, w, _ = img.shape
+    rows = np.tensordot(_between(h, height), img.astype(np.float64), axes=(1, 0))
+    return (_between(w, width) @ rows).astype(np.float32)
+
+
+def photo_short(img: np.ndarray, short: int, longest: int | None = None) -> np.ndarray:
+    """Interpolate to a short side of ``short`` pixels, fewer where the long side would exceed ``longest``.
+
+    The other side keeps the proportions, rounded down.
+    """
+    h, w, _ = img.shape
+    least, most = min(h, w), max(h, w)
+    if longest is not None and most * short > longest * least:
+        new_least, new_most = max(1, least * longest // most), longest
+    else:
+        new_least, new_most = short, most * short // least
+    return resize_bilinear(img, *((new_least, new_most) if h <= w else (new_most, new_least)))
+
+
 def resize_short(img: np.ndarray, short: int, longest: int | None = None) -> np.ndarray:
     """Bring the short side to ``short`` pixels, or fewer where the long side would exceed ``longest``."""
     h, w, _ = img.shape

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristmill.operators.percentiles import column_percentiles
+
 
 def top_values(df: DataFrame, col: str, k: int = 5) -> list[str]:
     """The ``k`` most frequent non-null exact values (ties: smaller value first).
@@ -44,10 +46,10 @@ def bin_decades(col: str) -> Column:
     return out.otherwise(F.lit("unknown"))
 
 
-def replace_sentinel(col: str, fill: float, sentinel: float = 0) -> Column:
+def replace_sentinel(col: str, fill: float | None, sentinel: float = 0) -> Column:
     """``fill`` where the value equals the sentinel; other values (and nulls) unchanged."""
     x = F.col(col).cast("double")
-    return F.when(x == F.lit(sentinel), F.lit(float(fill))).otherwise(x)
+    return F.when(x == F.lit(sentinel), F.lit(fill).cast("double")).otherwise(x)
 
 
 def log1p10(col) -> Column:
@@ -97,16 +99,9 @@ def one_hot_long(df: DataFrame, key: str, levels: dict[str, list[str]]) -> DataF
 
 def robust_stats(df: DataFrame, cols: dict[str, Column]) -> dict[str, tuple[float, float]]:
     """Per named expression: (median, interquartile range) with linear interpolation; IQR 0 counts as 1."""
-    aggs = [F.percentile(expr, [0.25, 0.5, 0.75]).alias(name) for name, expr in cols.items()]
-    row = df.agg(*aggs).first()
     out = {}
-    for name in cols:
-        q = row[name]
-        if q is None or q[1] is None:
-            out[name] = (None, 1.0)
-        else:
-            iqr = q[2] - q[0]
-            out[name] = (q[1], iqr if iqr != 0 else 1.0)
+    for name, q in column_percentiles(df, cols, [0.25, 0.5, 0.75]).items():
+        out[name] = (None, 1.0) if q is None else (q[1], q[2] - q[0] if q[2] != q[0] else 1.0)
     return out
 
 

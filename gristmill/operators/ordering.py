@@ -21,6 +21,8 @@ from pyspark.sql.types import NumericType
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 64
+#: A slice that ends before this row is found by a bounded sort.
+MAX_SLICE_SORT = 100_000
 _BUCKET = "__bucket"
 
 
@@ -180,6 +182,8 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int = 0, stop: int |
     """Rows at positions start <= p < stop with (p - start) divisible by step, by ``order``."""
     if step < 1:
         raise ValueError("step must be at least 1")
+    if stop is not None and 0 <= stop <= MAX_SLICE_SORT:
+        df = df.orderBy(*_order_cols(order)).limit(stop)  # each task keeps its first rows; the rest is never numbered
     indexed = row_index(df, order, position)
     cond = F.col(position) >= F.lit(start)
     if stop is not None:

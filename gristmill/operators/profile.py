@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from gristmill.operators.ordering import row_index
+from gristmill.operators.percentiles import exact_percentiles
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -50,24 +51,19 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75 (linear interpolation, or approximate), max."""
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = (F.percentile(x, [0.25, 0.5, 0.75]) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).cast("array<double>"))
-        aggs.append(F.struct(F.count(x).alias("count"), F.avg(x).alias("mean"),
-                             F.stddev_samp(x).alias("std"), F.min(x).alias("min"), q.alias("q"),
-                             F.max(x).alias("max")).alias(c))
-    one = df.agg(*aggs)
-
-    def fields(c):
-        s = F.col(c)
-        return [s["count"].alias("count"), s["mean"].alias("mean"),
-                F.when(s["count"] >= 2, s["std"]).alias("std"), s["min"].alias("min"),
-                s["q"][0].alias("p25"), s["q"][1].alias("p50"), s["q"][2].alias("p75"), s["max"].alias("max")]
-
-    arr = F.array(*[F.struct(F.lit(c).alias("column"), *fields(c)) for c in cols])
-    return one.select(F.inline(arr))
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x"))
+                                        for c in cols])))
+    sketch = [] if exact else [F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("percentiles")]
+    stats = long.groupBy("column").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
+        F.max("x").alias("max"), *sketch)
+    if exact:
+        stats = stats.join(exact_percentiles(long, ["column"], [0.25, 0.5, 0.75], "x"), "column", "left")
+    quartiles = [F.get("percentiles", F.lit(i)).alias(n) for i, n in enumerate(("p25", "p50", "p75"))]
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column"))
+    return names.join(stats, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        *quartiles, "max")
 
 
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -129,17 +125,15 @@ def equal_width_histogram(df: DataFrame, col: str, lo: float, hi: float, bins: i
 
 def letter_values(df: DataFrame, cols: Sequence[str], by: str, depth: int = 4) -> DataFrame:
     """Per (column, class, level d): percentiles 2^-d and 1 - 2^-d with linear interpolation."""
-    probs = []
-    for d in range(1, depth + 1):
-        probs += [2.0 ** -d, 1 - 2.0 ** -d]
-    aggs = [F.percentile(F.col(c).cast("double"), probs).alias(c) for c in cols]
-    per = df.groupBy(by).agg(*aggs)
-    structs = []
-    for c in cols:
-        for d in range(1, depth + 1):
-            structs.append(F.struct(F.lit(c).alias("column"), F.lit(d).alias("level"),
-                                    F.col(c)[2 * (d - 1)].alias("lower"), F.col(c)[2 * (d - 1) + 1].alias("upper")))
-    return per.select(F.col(by), F.inline(F.array(*structs))).select("column", by, "level", "lower", "upper")
+    shares = [s for d in range(1, depth + 1) for s in (2.0 ** -d, 1 - 2.0 ** -d)]
+    long = df.select(by, F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                            for c in cols])))
+    groups = long.select("column", by).distinct()
+    found = groups.join(exact_percentiles(long, ["column", by], shares), ["column", by], "left")
+    at = lambda i: F.get("percentiles", F.lit(i))
+    levels = F.array(*[F.struct(F.lit(d).alias("level"), at(2 * d - 2).alias("lower"), at(2 * d - 1).alias("upper"))
+                       for d in range(1, depth + 1)])
+    return found.select("column", by, F.inline(levels))
 
 
 def kernel_density(df: DataFrame, col: str, x: Column, label: str, form: str, points: int = 100) -> DataFrame:

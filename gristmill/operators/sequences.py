@@ -8,6 +8,8 @@ block is an independent window task of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +80,55 @@ def draw_from_candidates(cands: DataFrame, group: list[str], u_col: str, item: s
     hit = (F.col("cum_share") > F.col(u_col)) | (F.col(rank) == F.col("kept"))
     return (cands.where(hit).groupBy(*group)
             .agg(F.min_by(F.col(item), F.col(rank)).alias(item)))
+
+
+#: How much the shorter context may weigh, as a multiple of the number of different followers.
+WEIGHTS = [2.0 ** i for i in range(-2, 13)]
+
+
+def fit_backoff_weights(ngrams: DataFrame, vocabulary_size: int, max_order: int = 3) -> list[float]:
+    """For each context length from 1 on, the weight of the shorter context that predicts the counted tokens best.
+
+    Each token is predicted from the counts without itself. The counts of one length are read once, for all weights.
+    """
+    total = ngrams.where("order = 1").agg(F.sum("n")).first()[0] or 0
+    shorter = ngrams.where("order = 1").select(F.col("context").alias("_c"), F.col("target").alias("_t"),
+                                               (F.col("n") / F.lit(float(total + vocabulary_size - 1))).alias("_p"))
+    found = []
+    for order in range(2, max_order + 1):
+        seen = ngrams.where(F.col("order") == order).select("context", "target", "n")
+        after = seen.groupBy("context").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
+        last = F.slice("context", 2, order - 2) if order > 2 else F.array().cast("array<int>")
+        rows = seen.join(after, "context").join(shorter, (last == F.col("_c")) & (F.col("target") == F.col("_t")))
+        own = lambda w: ((F.col("n") - 1 + w * F.col("kinds") * F.col("_p")) / (F.col("all") - 1 + w * F.col("kinds")))
+        losses = rows.agg(*[F.sum(-F.log(own(w)) * F.col("n")) for w in WEIGHTS]).first()
+        best = min(range(len(WEIGHTS)), key=lambda i: losses[i] if losses[i] is not None else 0.0)
+        found.append(WEIGHTS[best])
+        shorter = rows.select(F.col("context").alias("_c"), F.col("target").alias("_t"), own(WEIGHTS[best]).alias("_p"))
+    return found
+
+
+def backoff_probabilities(asked: DataFrame, ngrams: DataFrame, vocabulary_size: int, weights: Sequence[float],
+                          target: str = "target", context: str = "context", name: str = "probability") -> DataFrame:
+    """Add the probability of ``target`` after the values in ``context`` (oldest first) to every row of ``asked``.
+
+    ``ngrams`` is the table of ``ngram_counts``. With no context, one more occurrence is added to every word of the
+    vocabulary. Each longer context then mixes what followed it with the probability from the shorter one, which
+    weighs as much as the context had different followers, times its entry of ``weights``. So the probabilities of all
+    words add up to 1 after any context, and none is 0. A context never seen changes nothing.
+    """
+    total = ngrams.where("order = 1").agg(F.sum("n")).first()[0] or 0
+    singles = ngrams.where("order = 1").select(F.col("target").alias("_t"), F.col("n").alias("_n"))
+    out = (asked.join(singles, F.col(target) == F.col("_t"), "left")
+           .withColumn(name, (F.coalesce("_n", F.lit(0)) + 1) / F.lit(float(total + vocabulary_size))).drop("_t", "_n"))
+    for order, weight in enumerate(weights, 2):
+        seen = ngrams.where(F.col("order") == order).select(F.col("context").alias("_c"), F.col("target").alias("_t"), "n")
+        after = seen.groupBy("_c").agg(F.sum("n").alias("_all"), (F.count("*") * weight).alias("_kinds"))
+        own = F.when(F.size(context) >= order - 1, F.slice(context, -(order - 1), order - 1))
+        keyed = out.withColumn("_own", own)
+        out = (keyed.join(seen.withColumnRenamed("n", "_n"), (F.col("_own") == F.col("_c")) & (F.col(target) == F.col("_t")),
+                          "left").drop("_c", "_t").join(after, F.col("_own") == F.col("_c"), "left")
+               .withColumn(name, F.when(F.col("_all").isNull(), F.col(name)).otherwise(
+                   (F.coalesce("_n", F.lit(0)) + F.col("_kinds") * F.col(name)) / (F.col("_all") + F.col("_kinds"))))
+               .drop("_c", "_own", "_n", "_all", "_kinds"))
+    return out

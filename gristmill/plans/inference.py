@@ -152,6 +152,30 @@ def detect_objects(spark: SparkSession, data_dir: str, load: Callable[[], Callab
         "image_id", "slot", "class_id", "class_name", "score", "box")
 
 
+# ---------------------------------------------------------------- input tensors
+
+
+def photo_model_tensors(spark: SparkSession, data_dir: str, short: int = 256, crop: int | None = 224,
+                        longest: int | None = None) -> DataFrame:
+    """The normalised channel-first tensor of every street and ball photo, as pretrained models expect it.
+
+    Photos are interpolated to a short side of ``short`` pixels and cut to their middle ``crop`` x ``crop``. For a
+    detector use ``short=416, longest=1024, crop=None``: the whole photo, with a bound on its long side.
+    """
+    ship_package()
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf, originals in _few_at_once(batches):
+            seen = [image_ops.photo_short(image_ops.to_colour(img), short, longest) for img in originals]
+            seen = [image_ops.centre_crop(img, crop) if crop else img for img in seen]
+            ready = [image_ops.normalise(img, PHOTO_MEAN, PHOTO_STD) for img in seen]
+            yield pd.DataFrame({"image_id": pdf["image_id"].astype("int64"), "shape": [list(x.shape) for x in ready],
+                                "data": [x.ravel() for x in ready]})
+
+    return _images(spark, data_dir, ["street", "ball"]).mapInPandas(
+        per_partition, "image_id long, shape array<int>, data array<float>")
+
+
 # ---------------------------------------------------------------- classification
 
 

@@ -32,8 +32,8 @@ def review_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return (raw.where(F.col("path").rlike(PATH_PATTERN))
             .select("path",
                     F.regexp_extract("path", PATH_PATTERN, 2).alias("split"),
-                    F.when(F.regexp_extract("path", PATH_PATTERN, 3) == "pos", 1).otherwise(0)
-                    .cast("int").alias("label"),
+                    F.when(F.regexp_extract("path", PATH_PATTERN, 3) == "pos", 1)
+                    .when(F.regexp_extract("path", PATH_PATTERN, 3) == "neg", 0).alias("label"),
                     F.regexp_extract("path", PATH_PATTERN, 5).cast("int").alias("rating"),
                     "text",
                     F.coalesce(F.col("text"), F.lit("")).rlike(r"^\s*$").alias("empty")))
@@ -98,8 +98,8 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     """Every review as (path, split, label, length, ids) with ``width`` ids, padded with 0.
 
     The vocabulary (bounded by ``size``) is fitted on training reviews only and
-    inlined into the encoding expression. With ``export_dir`` each split is also
-    written as headerless CSV (label, length, ids) for an external trainer.
+    sent to every executor once. Each split is also written as headerless CSV (label, length, ids) for an external
+    trainer, under ``export_dir`` or a new ``encoded-reviews`` folder in the checkpoint area.
     """
     corpus = review_corpus(spark, data_dir)
     tokens = corpus.select("path", "split", "label",
@@ -110,9 +110,9 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     vocab_rows = [(r.token, r.id) for r in capped_vocabulary(counts, size=size).collect()]
     encoded = encode_and_pad(tokens, vocab_rows, tokens="tokens", width=width)
     out = encoded.select("path", "split", "label", "length", "ids")
-    if export_dir is not None:
-        for split in ("train", "test"):
-            write_encoded(out.where(F.col("split") == split), f"{export_dir}/{split}", width)
+    folder = export_dir or scratch_path(spark, "encoded-reviews")
+    for split in ("train", "test"):
+        write_encoded(out.where(F.col("split") == split), f"{folder}/{split}", width)
     return out
 
 

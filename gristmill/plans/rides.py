@@ -8,12 +8,16 @@ the ones before them validation, the rest train.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.random import uniform
+from gristmill.operators.descent import Network, fit_network
 from gristmill.operators.features import standard_stats
+from gristmill.operators.models import canonical_layout
 from gristmill.operators.ordering import assign_batches, rank_within, row_index, slice_rows
+from gristmill.session import scratch_path
 from gristmill.sources.tables import read_table
 
 ONE_HOT_LEVELS = [("season", range(1, 5)), ("weathersit", range(1, 5)), ("mnth", range(1, 13)),
@@ -67,21 +71,23 @@ def ride_feature_table(spark: SparkSession, data_dir: str, output_path: str | No
                        stats_path: str | None = None) -> DataFrame:
     """Encoded, standardised rows with split, features and standardised cnt target.
 
-    Statistics come from training rows only; with ``stats_path`` they are written
-    for later unscaling, with ``output_path`` the table itself.
+    Statistics come from training rows only. They are written to ``stats_path`` for later unscaling, and the table
+    itself to ``output_path``; by default both go to new folders in the checkpoint area.
     """
     split = with_time_split(ride_hours(spark, data_dir))
     stats = scaling_statistics(split.where(F.col("split") == "train"))
     out = split.select("instant", "system_id", "split", feature_expressions(stats).alias("features"),
                        ((F.col("cnt").cast("double") - F.lit(stats["cnt"][0])) / F.lit(stats["cnt"][1]))
                        .alias("target"))
-    if stats_path is not None:
-        spark.createDataFrame([(c, m, s) for c, (m, s) in stats.items()], "column string, mean double, std double") \
-            .write.mode("overwrite").parquet(stats_path)
-    if output_path is not None:
-        out.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return out
+    _write_statistics(spark, stats, stats_path or scratch_path(spark, "ride-statistics"))
+    path = output_path or scratch_path(spark, "ride-features")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _write_statistics(spark: SparkSession, stats: dict[str, tuple[float, float]], path: str) -> None:
+    rows = [(c, m, s) for c, (m, s) in stats.items()]
+    spark.createDataFrame(rows, "column string, mean double, std double").write.mode("overwrite").parquet(path)
 
 
 def ride_batches(spark: SparkSession, data_dir: str, size: int = 128, drop_last: bool = False) -> DataFrame:
@@ -130,30 +136,65 @@ def ride_boosted_regressor(spark: SparkSession, data_dir: str, max_iter: int = 4
     return pred.groupBy("split").agg(F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("mse"))
 
 
-def ride_demand_forecast(spark: SparkSession, data_dir: str, max_iter: int = 40, depth: int = 5,
-                         every: int = 10, log_path: str | None = None) -> DataFrame:
+# The demand network: inputs, hidden units, and the share of the mean gradient that a step takes.
+INPUTS, HIDDEN, RATE = 56, 12, 0.9
+
+
+def train_demand_network(spark: SparkSession, data_dir: str, steps: int = 3500,
+                         model_dir: str | None = None) -> tuple[str, list[tuple[float, float | None]]]:
+    """Fit the network on all training hours; its folder, and both errors at the start and after every step.
+
+    Weights are saved as ``weights`` and the scaling statistics as ``statistics`` under ``model_dir``, by default a
+    new folder in the checkpoint area.
+    """
+    folder = model_dir or scratch_path(spark, "demand-network")
+    rows = ride_feature_table(spark, data_dir, stats_path=f"{folder}/statistics").where(F.col("split") != "test")
+    i, j = np.arange(INPUTS)[:, None], np.arange(HIDDEN)
+    start = Network(np.cos(HIDDEN * i + j + 1) * np.sqrt(2 / INPUTS), np.cos(j + 1) * np.sqrt(2 / HIDDEN))
+    ordered = canonical_layout(rows.select("instant", "features", "target", "split"), "instant")
+    net, curve = fit_network(ordered, start, steps, RATE, F.col("split") == "train")
+    weights = [(net.hidden.tolist(), net.out.tolist())]
+    spark.createDataFrame(weights, "hidden array<array<double>>, out array<double>").write.mode("overwrite").parquet(
+        f"{folder}/weights")
+    return folder, curve
+
+
+def ride_network_training(spark: SparkSession, data_dir: str, steps: int = 3500,
+                          model_dir: str | None = None) -> DataFrame:
+    """Mean squared error on training and validation hours at the start and after every gradient step."""
+    _, curve = train_demand_network(spark, data_dir, steps, model_dir)
+    rows = [(step, own, held) for step, (own, held) in enumerate(curve)]
+    return spark.createDataFrame(rows, "step int, train_loss double, validation_loss double")
+
+
+def ride_demand_forecast(spark: SparkSession, data_dir: str, max_iter: int = 40, depth: int = 5, every: int = 10,
+                         log_path: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Forecasts in ride counts for held-out test hours, with day label and actual count.
 
-    The regressor is fitted on training hours; its squared error on train and
-    validation rows per block of boosting rounds is computed with
-    ``evaluateEachIteration`` and written to ``log_path`` when given.
+    With ``model_dir`` the network saved there forecasts. Otherwise boosted trees are fitted on the training hours,
+    which also hold where those cover only part of a year; their squared error on train and validation rows per block
+    of rounds is written to ``log_path``, by default a new ``demand-log`` folder in the checkpoint area.
     """
-    split = with_time_split(ride_hours(spark, data_dir))
-    stats = scaling_statistics(split.where(F.col("split") == "train"))
-    table = ride_feature_table(spark, data_dir)
-    model, data = _fit_gbt(table, max_iter, depth)
-    if log_path is not None:
-        rows = []
-        for name in ("train", "validation"):
-            errs = model.evaluateEachIteration(data.where(F.col("split") == name), "squared")
-            rows += [(name, i, float(e)) for i, e in enumerate(errs) if (i + 1) % every == 0]
-        spark.createDataFrame(rows, "split string, step int, mse double").write.mode("overwrite").parquet(log_path)
+    test = F.col("split") == "test"
+    if model_dir is not None:
+        weights = spark.read.parquet(f"{model_dir}/weights").first()
+        net = Network(np.array(weights["hidden"]), np.array(weights["out"]))
+        stats = {r["column"]: (r["mean"], r["std"]) for r in spark.read.parquet(f"{model_dir}/statistics").collect()}
+        hours = with_time_split(ride_hours(spark, data_dir)).where(test).withColumn("features", feature_expressions(stats))
+        raw = hours.withColumn("prediction", net.predict())
+    else:
+        split = with_time_split(ride_hours(spark, data_dir))
+        stats = scaling_statistics(split.where(F.col("split") == "train"))
+        model, data = _fit_gbt(ride_feature_table(spark, data_dir), max_iter, depth)
+        log = [(name, i, float(e)) for name in ("train", "validation")
+               for i, e in enumerate(model.evaluateEachIteration(data.where(F.col("split") == name), "squared"))
+               if (i + 1) % every == 0]
+        spark.createDataFrame(log, "split string, step int, mse double").write.mode("overwrite").parquet(
+            log_path or scratch_path(spark, "demand-log"))
+        raw = split.where(test).join(model.transform(data.where(test)).select("instant", "prediction"), "instant")
     mean, std = stats["cnt"]
-    test = model.transform(data.where(F.col("split") == "test")).select("instant", "prediction")
-    raw = split.where(F.col("split") == "test").select("instant", "dteday", "hr", "cnt")
-    return (raw.join(test, "instant")
-            .select("instant", F.date_format(F.to_date("dteday"), "MMM dd").alias("day"), "hr",
-                    F.col("cnt").alias("actual"), (F.col("prediction") * F.lit(std) + F.lit(mean)).alias("predicted")))
+    return raw.select("instant", F.date_format(F.to_date("dteday"), "MMM dd").alias("day"), "hr",
+                      F.col("cnt").alias("actual"), (F.col("prediction") * F.lit(std) + F.lit(mean)).alias("predicted"))
 
 
 _SPLIT_SQL = """

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from gristmill.functions.random import uniform
 from gristmill.functions.text import detokenize, punctuation_tokens
 from gristmill.operators.ordering import assign_batches, prefix_sum, row_index
-from gristmill.operators.sequences import (draw_from_candidates, gather_sequence, ngram_counts,
-                                           preceding_values, top_k_candidates)
+from gristmill.operators.sequences import (backoff_probabilities, draw_from_candidates, fit_backoff_weights,
+                                           gather_sequence, ngram_counts, preceding_values, top_k_candidates)
 from gristmill.session import scratch_path
 from gristmill.sources.stored import materialize
 from gristmill.sources.tables import read_table
@@ -145,6 +145,31 @@ def top_k_token_draw(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return top_k_draws(ng, k, seed).select("context", F.col("target").cast("int"))
 
 
+def script_model_loss(spark: SparkSession, data_dir: str, train_share: float = 0.9, max_order: int = 3) -> DataFrame:
+    """Per file the mean loss of the next-token model on the last tenth of its tokens, and that of word frequencies alone.
+
+    The model is fitted on the first ``train_share`` of the tokens of all files. Equal questions are answered once,
+    however often they come.
+    """
+    ids, vocab = _token_id_long(spark, data_dir)
+    lengths = ids.groupBy("path").agg(F.floor(F.count("*") * F.lit(train_share)).alias("cut"))
+    root = scratch_path(spark, "script-model-loss")
+    tokens = materialize(spark, lambda: preceding_values(ids.select("path", "pos", "id"), "path", "pos", "id",
+                                                         max_order - 1, "context")
+                         .join(lengths, "path").withColumn("trains", F.col("pos") < F.col("cut")), root, "tokens", "0")
+    ngrams = materialize(spark, lambda: ngram_counts(tokens.where("trains").select("path", "pos", "id"), "path", "pos",
+                                                     "id", max_order), root, "ngrams", "0")
+    held = tokens.where("NOT trains").groupBy("path", "context", F.col("id").alias("target")).agg(F.count("*").alias("times"))
+    size = vocab.count()
+    asked = held.select("context", "target").distinct()
+    known = backoff_probabilities(asked, ngrams, size, fit_backoff_weights(ngrams, size, max_order))
+    known = backoff_probabilities(known, ngrams, size, [], name="frequency")
+    known = materialize(spark, lambda: known, root, "answers", "0")
+    mean = lambda p: (F.sum(-F.log(p) * F.col("times")) / F.sum("times"))
+    return held.join(known, ["context", "target"]).groupBy("path").agg(
+        F.sum("times").alias("held_out"), mean("probability").alias("loss"), mean("frequency").alias("baseline_loss"))
+
+
 OPTIONS = "array<struct<rank:int,cum_share:double,target:int>>"
 STEPS_PER_WRITE = 10
 
@@ -188,8 +213,8 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
     The model is the top-k table of script_ngram_counts (contexts of two, one
     and zero preceding tokens). Default prompts are the three most frequent
     speaker tokens (tokens ending in ':'). A prompt that the scripts do not hold
-    is continued from the likeliest tokens overall. Texts are also written to
-    ``output_dir``, by default a new ``script-texts`` folder in the checkpoint area.
+    is continued from the likeliest tokens overall. Each text is also written to a file of its own, in a folder named
+    after its prompt under ``output_dir``, by default a new ``script-texts`` folder in the checkpoint area.
     """
     ids, vocab = _token_id_long(spark, data_dir)
     if prompts is None:
@@ -205,8 +230,8 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
     texts = generated.select("prompt").join(new, "prompt", "left").select("prompt", words.alias("tokens"))
     out = materialize(spark, lambda: texts.select("prompt", detokenize("tokens").alias("text")),
                       scratch_path(spark, "script-generation"), "texts", "0")
-    out.select("text").write.mode("overwrite").option("lineSep", "\n\n").text(
-        output_dir or scratch_path(spark, "script-texts"))
+    (out.select("text", F.col("prompt").alias("of")).write.mode("overwrite").partitionBy("of")
+     .text(output_dir or scratch_path(spark, "script-texts")))
     return out
 
 

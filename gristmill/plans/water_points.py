@@ -16,6 +16,8 @@ from gristmill.functions.random import uniform
 from gristmill.operators import features as fx
 from gristmill.operators import profile as pf
 from gristmill.operators.ordering import first_k_flag
+from gristmill.operators.percentiles import column_percentiles
+from gristmill.session import scratch_path
 from gristmill.sources.tables import read_table
 
 STATUS_CODES = {"functional": 2, "functional needs repair": 1, "non functional": 0}
@@ -175,15 +177,14 @@ def water_point_train_validation_split(spark: SparkSession, data_dir: str, seed:
 def fit_cleaning(train: DataFrame) -> dict:
     """Statistics of the cleaning rules, from training rows only (a handful of numbers)."""
     row = train.agg(
-        F.percentile(F.col("population").cast("double"), 0.5).alias("population"),
-        F.percentile(F.col("gps_height").cast("double"), 0.5).alias("gps_height"),
         F.avg(F.col("longitude").cast("double")).alias("longitude"),
         F.avg(F.when(F.col("construction_year") != 0,
                      F.year(F.to_date("date_recorded")) - F.col("construction_year"))).alias("tenure"),
     ).first()
+    medians = column_percentiles(train, {c: F.col(c) for c in ("population", "gps_height")}, [0.5])
     return {
         "keep": {c: fx.top_values(train, c, 5) for c in COLLAPSED},
-        "population": row["population"], "gps_height": row["gps_height"],
+        **{c: m[0] if m else None for c, m in medians.items()},
         "longitude": row["longitude"], "tenure": row["tenure"],
     }
 
@@ -217,13 +218,15 @@ def all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def water_point_feature_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Cleaned, encoded features for every train and test id; optionally written as Parquet."""
+    """Cleaned, encoded features for every train and test id.
+
+    Written as Parquet to ``output_path``, by default a new ``water-point-features`` folder in the checkpoint area.
+    """
     stats = fit_cleaning(pump_train(spark, data_dir))
     out = all_records(spark, data_dir).select("id", "split", "label", *apply_cleaning(stats))
-    if output_path is not None:
-        out.write.mode("overwrite").parquet(output_path)
-        return spark.read.parquet(output_path)
-    return out
+    path = output_path or scratch_path(spark, "water-point-features")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def water_point_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:

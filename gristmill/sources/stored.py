@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _has_success(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether every task of the write to ``path`` was committed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
@@ -32,7 +33,7 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], root: str,
     change it when they change. Read errors are not hidden.
     """
     path = stored_path(root, name, version)
-    if not _has_success(spark, path):
+    if not is_complete(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -9,12 +9,15 @@ source offsets and the deduplication state.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.plans.sentiment import fit_sentiment, score_with_pipeline
 from gristmill.session import scratch_path
+from gristmill.sources.stored import is_complete
 from gristmill.sources.tables import table_path
 
 # A request is text when its content type, trimmed and lower-cased, is text/plain,
@@ -108,22 +111,53 @@ def score_request_validation(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/requests").select("request_id", "received_at", "status", "text")
 
 
+LATENCY = ("batch_id bigint, rows bigint, rejects bigint, written_at timestamp_ntz, mean_seconds double, "
+           "max_seconds double")
+
+
+def write_latency(batch: DataFrame, batch_id: int, written_at: datetime, path: str) -> None:
+    """One row for a batch whose results were completely written at ``written_at``, in UTC; none for an empty batch."""
+    waited = F.lit(written_at).cast("timestamp_ntz") - F.col("received_at").cast("timestamp_ntz")
+    seconds = waited.cast("interval second").cast("decimal(18,6)").cast("double")
+    row = batch.agg(F.count("*").alias("rows"), F.count_if(F.col("status") != "ok").alias("rejects"),
+                    F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds")).where("rows > 0")
+    names = [f.split()[0] for f in LATENCY.split(", ")]
+    (row.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(written_at).cast("timestamp_ntz").alias("written_at"),
+                "*").select(names).write.mode("overwrite").parquet(path))
+
+
 def run_scoring(spark: SparkSession, model: PipelineModel, source: str, output_dir: str, checkpoint_dir: str,
-                horizon: str | None = None) -> None:
+                horizon: str | None = None, max_files: int | None = None) -> None:
     """Validate and score the stream; predictions go to ``output_dir/predictions/batch=<id>``.
 
-    Only 'ok' requests reach the pipeline; the others keep a null prediction.
+    Only 'ok' requests reach the pipeline; the others keep a null prediction. When the results of a batch are
+    complete, how long its requests waited is written to ``output_dir/latency/batch=<id>``. That ends the batch: if it
+    comes again after a restart, neither its results nor its times change.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        ledger = f"{output_dir}/latency/batch={batch_id}"
+        if is_complete(spark, ledger):
+            batch.write.format("noop").mode("overwrite").save()  # the stream's own state still needs its rows
+            return
         batch = batch.persist()
         ok = batch.where(F.col("status") == "ok").select("request_id", "status", F.col("text"))
         scored = score_with_pipeline(model, ok).select("request_id", "status", "prediction")
         rejected = batch.where(F.col("status") != "ok").select(
             "request_id", "status", F.lit(None).cast("int").alias("prediction"))
         scored.unionByName(rejected).write.mode("overwrite").parquet(f"{output_dir}/predictions/batch={batch_id}")
+        write_latency(batch, batch_id, datetime.now(timezone.utc).replace(tzinfo=None), ledger)
         batch.unpersist()
 
-    _run(validate_requests(request_stream(spark, source), horizon), sink, checkpoint_dir, "request-scoring")
+    _run(validate_requests(request_stream(spark, source, max_files), horizon), sink, checkpoint_dir, "request-scoring")
+
+
+def _score_reviews(spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str | None,
+                   checkpoint_dir: str | None) -> str:
+    """Score all requests and return the folder of the results."""
+    model = PipelineModel.load(model_dir or fit_sentiment(spark, data_dir))
+    out = output_dir or scratch_path(spark, "request-scoring")
+    run_scoring(spark, model, table_path(data_dir, "score_requests"), out, checkpoint_dir or f"{out}-checkpoint")
+    return out
 
 
 def review_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -133,12 +167,22 @@ def review_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | N
     Without ``model_dir`` the pipeline is first fitted on the review corpus in
     ``data_dir`` and saved.
     """
-    model = PipelineModel.load(model_dir or fit_sentiment(spark, data_dir))
-    out = output_dir or scratch_path(spark, "request-scoring")
-    run_scoring(spark, model, table_path(data_dir, "score_requests"), out, checkpoint_dir or f"{out}-checkpoint")
+    out = _score_reviews(spark, data_dir, model_dir, output_dir, checkpoint_dir)
     return spark.read.parquet(f"{out}/predictions").select("request_id", "status", "prediction")
 
 
+def review_stream_latency(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                          output_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Per micro-batch of the scoring stream: new requests, rejects, and seconds from arrival to written result."""
+    out = _score_reviews(spark, data_dir, model_dir, output_dir, checkpoint_dir)
+    return read_latency(spark, out)
+
+
+def read_latency(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latency table that ``run_scoring`` keeps under ``output_dir``."""
+    return spark.read.schema(LATENCY).option("recursiveFileLookup", "true").parquet(f"{output_dir}/latency")
+
+
 # Validation of every distinct request over the same table read as a batch (DuckDB).
 SCORE_REQUEST_VALIDATION_SQL = r"""
 SELECT request_id, received_at,

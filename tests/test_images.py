@@ -106,3 +106,18 @@ def test_boxes_are_in_original_pixels(spark):
                                "image_id long, height int, width int, channels int, pixels binary")
     found = inference.run_detector(df, inference.bright_region_detector, slots=2).orderBy("slot").collect()
     assert [round(v, 3) for v in found[0].box] == [10, 5, 20, 10] and found[1].class_id == -1
+
+
+def test_bilinear_resizing_reads_between_pixel_centres():
+    ramp = np.arange(4, dtype=np.uint8)[None, :, None].repeat(2, 0) * 10
+    assert np.allclose(pixels.resize_bilinear(ramp, 2, 8)[0, :, 0], [0, 2.5, 7.5, 12.5, 17.5, 22.5, 27.5, 30])
+    assert np.allclose(pixels.resize_bilinear(ramp, 1, 2)[0, :, 0], [5, 25])
+    assert pixels.photo_short(np.zeros((96, 127, 3)), 256).shape == (256, 338, 3)
+    assert pixels.photo_short(np.zeros((300, 96, 3)), 416, 1024).shape == (1024, 327, 3)
+
+
+def test_photo_tensors_have_the_models_input_shape(spark, tiny_dir):
+    catalog = images.image_catalog(spark, tiny_dir).where("collection IN ('street', 'ball')").select("image_id")
+    rows = inference.photo_model_tensors(spark, tiny_dir).collect()
+    assert sorted(r.image_id for r in rows) == sorted(r.image_id for r in catalog.collect())
+    assert all(r.shape == [3, 224, 224] and len(r.data) == 3 * 224 * 224 for r in rows)

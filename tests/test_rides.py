@@ -30,3 +30,10 @@ def test_forecast_is_in_ride_counts(spark, small_dir, tmp_path):
     assert r.mae < r.a
     log = spark.read.parquet(str(tmp_path / "log"))
     assert {x.split for x in log.select("split").distinct().collect()} == {"train", "validation"}
+
+
+def test_forecast_uses_the_saved_network(spark, small_dir, tmp_path):
+    folder, curve = rides.train_demand_network(spark, small_dir, 20, str(tmp_path / "net"))
+    assert len(curve) == 21 and curve[-1][0] < curve[0][0]
+    first = rides.ride_demand_forecast(spark, small_dir, model_dir=folder)
+    assert first.count() == first.where("predicted IS NOT NULL").count() > 0

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from gristmill.functions.text import PUNCTUATION_TOKENS
+from gristmill.operators import sequences
 from gristmill.plans import scripts
 
 
@@ -77,3 +79,31 @@ def test_generation_draws_and_unknown_prompt(spark, tiny_dir):
         p: _python_generation(tokens, ids, p, 12, 5, 42) for p in prompts}
     texts = {r.prompt: r.text for r in scripts.script_generation(spark, tiny_dir, prompts, length=3).collect()}
     assert set(texts) == set(prompts) and all(t.startswith(p) for p, t in texts.items())
+
+
+def test_backoff_probabilities_add_up_to_one(spark):
+    """Made-up ids; contexts seen, partly seen, too short and never seen."""
+    ids = [0, 1, 2, 0, 1, 3, 0, 1, 2, 2, 2, 1]
+    table = spark.createDataFrame([("a", i, v) for i, v in enumerate(ids)], "path string, pos int, id int")
+    ngrams = sequences.ngram_counts(table, "path", "pos", "id", 3)
+    asked = spark.createDataFrame([(c, t) for c in ([0, 1], [3, 1], [1], [], [9, 9], [5, 0, 1]) for t in range(6)],
+                                  "context array<int>, target int")
+    rows = sequences.backoff_probabilities(asked, ngrams, 6, [1.0, 1.0]).collect()
+    assert len(rows) == 36 and min(r.probability for r in rows) > 0
+    sums = defaultdict(float)
+    for r in rows:
+        sums[tuple(r.context)] += r.probability
+    assert all(abs(s - 1) < 1e-12 for s in sums.values())
+    chance = {(tuple(r.context), r.target): r.probability for r in rows}
+    single = lambda t: (ids.count(t) + 1) / (12 + 6)
+    after_1 = lambda t: ({2: 2, 3: 1}.get(t, 0) + 2 * single(t)) / (3 + 2)
+    assert abs(chance[(9, 9), 2] - single(2)) < 1e-12 and abs(chance[(1,), 2] - after_1(2)) < 1e-12
+    assert abs(chance[(0, 1), 2] - (2 + 2 * after_1(2)) / (3 + 2)) < 1e-12 and chance[(5, 0, 1), 2] == chance[(0, 1), 2]
+
+
+def test_model_beats_word_frequencies_on_unseen_text(spark, tiny_dir):
+    rows = scripts.script_model_loss(spark, tiny_dir).collect()
+    n = {r.path: r.n for r in scripts.script_tokens(spark, tiny_dir).groupBy("path").agg(F.count("*").alias("n")).collect()}
+    assert {r.path: r.held_out for r in rows} == {p: k - int(0.9 * k + 1e-9) for p, k in n.items()}
+    total = sum(r.held_out for r in rows)
+    assert sum(r.loss * r.held_out for r in rows) / total < sum(r.baseline_loss * r.held_out for r in rows) / total

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import duckdb
 from pyspark.ml import PipelineModel
@@ -87,3 +88,26 @@ def test_a_request_from_ten_days_before_still_counts(spark, tiny_dir, tmp_path):
         rq.run_validation(spark, str(source), out, ckpt)
     got = spark.read.parquet(f"{out}/requests")
     assert got.count() == got.select("request_id").distinct().count() == src.select("request_id").distinct().count()
+
+
+def test_waiting_times_are_kept_across_restarts(spark, tiny_dir, tmp_path):
+    """Half of the requests first, then the rest with the first half delivered again."""
+    src = spark.read.parquet(os.path.join(tiny_dir, "score_requests.parquet"))
+    source, out = tmp_path / "incoming", str(tmp_path / "out")
+    source.mkdir()
+    model = PipelineModel.load(fit_sentiment(spark, tiny_dir))
+    run = lambda: rq.run_scoring(spark, model, str(source), out, str(tmp_path / "ckpt"))
+    begin = datetime.now(timezone.utc).replace(tzinfo=None)
+    os.link(_write_one(src.where("request_id % 2 = 0"), str(tmp_path / "s1")), source / "part-1.parquet")
+    run()
+    before = rq.read_latency(spark, out).collect()
+    os.link(_write_one(src, str(tmp_path / "s2")), source / "part-2.parquet")
+    run()
+    run()
+    rows = rq.read_latency(spark, out).orderBy("batch_id").collect()
+    assert rows[:1] == before and len(rows) == 2
+    expected = _expected(tiny_dir)
+    assert sum(r.rows for r in rows) == len(expected) and sum(r.rejects for r in rows) == sum(e[2] != "ok" for e in expected)
+    assert begin <= rows[0].written_at <= rows[1].written_at <= datetime.now(timezone.utc).replace(tzinfo=None)
+    waited = [(rows[0].written_at - e[1]).total_seconds() for e in expected if e[0] % 2 == 0]
+    assert abs(rows[0].max_seconds - max(waited)) < 1e-3 and abs(rows[0].mean_seconds - sum(waited) / len(waited)) < 1e-3
