@@ -9,7 +9,7 @@ the ones before them validation, the rest train.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gristmill.functions.random import uniform
@@ -197,6 +197,49 @@ def ride_demand_forecast(spark: SparkSession, data_dir: str, max_iter: int = 40,
                       F.col("cnt").alias("actual"), (F.col("prediction") * F.lit(std) + F.lit(mean)).alias("predicted"))
 
 
+def ride_unusual_days(spark: SparkSession, data_dir: str, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Per system and day the rides, what the same hours of the ``days`` before led to expect, and whether the day
+    departs by more than ``limit`` times the usual departure.
+
+    Only earlier days count. Windows hold one hour of the day of one system, or the days of one system.
+    """
+    before = lambda *keys: Window.partitionBy("system_id", *keys).orderBy("day").rangeBetween(-days, -1)
+    hours = ride_hours(spark, data_dir).select("system_id", "dteday", "hr", "workingday", F.col("cnt").cast("double").alias(
+        "cnt"), F.unix_date(F.to_date("dteday")).alias("day"))
+    usual = hours.withColumn("usual", F.avg("cnt").over(before("hr", "workingday")))
+    known = F.count("usual") == F.count("*")
+    daily = usual.groupBy("system_id", "dteday", "day").agg(
+        F.sum("cnt").cast("long").alias("rides"), F.when(known, F.sum("usual")).alias("expected"))
+    departure = F.when(F.col("expected") != 0, F.col("rides") / F.col("expected") - 1)
+    typical = F.sqrt(F.avg(F.col("departure") ** 2).over(before()))
+    enough = (F.count("departure").over(before()) >= days / 2) & (typical > 0)
+    return (daily.withColumn("departure", departure)
+            .withColumn("score", F.when(enough, F.col("departure") / typical))
+            .select("system_id", "dteday", "rides", "expected", "score",
+                    F.coalesce(F.abs("score") > limit, F.lit(False)).alias("unusual")))
+
+
+RIDE_UNUSUAL_DAYS_SQL = """
+WITH hours AS (
+  SELECT *, date_diff('day', DATE '1970-01-01', dteday::DATE) AS day FROM ride_hours
+), usual AS (
+  SELECT *, avg(cnt) OVER (PARTITION BY system_id, hr, workingday ORDER BY day
+                           RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual FROM hours
+), daily AS (
+  SELECT system_id, dteday, day, sum(cnt)::BIGINT AS rides,
+         CASE WHEN count(usual) = count(*) THEN sum(usual) END AS expected
+  FROM usual GROUP BY ALL
+), departures AS (
+  SELECT *, CASE WHEN expected <> 0 THEN rides / expected - 1 END AS departure FROM daily
+), scored AS (
+  SELECT *, count(departure) OVER w AS n, sqrt(avg(departure * departure) OVER w) AS typical FROM departures
+  WINDOW w AS (PARTITION BY system_id ORDER BY day RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT system_id, dteday, rides, expected, CASE WHEN n >= 14 AND typical > 0 THEN departure / typical END AS score,
+       coalesce(abs(CASE WHEN n >= 14 AND typical > 0 THEN departure / typical END) > 3, false) AS unusual
+FROM scored
+"""
+
 _SPLIT_SQL = """
 WITH s AS (
   SELECT *, row_number() OVER (PARTITION BY system_id ORDER BY instant DESC) - 1 AS from_end FROM ride_hours

@@ -11,6 +11,7 @@ import pytest
 
 from duckdb_rows import rows_equal
 from gristmill.plans import classifier_scores, detections, reviews, rides, scripts, training_runs, water_points
+from gristmill.plans import water_point_reports as reports
 from gristmill.streaming import requests
 
 WP_SQL = water_points.reference_sql()
@@ -31,6 +32,10 @@ PAIRS = {
     "ride_scaling_statistics": (rides.ride_scaling_statistics, rides.RIDE_SCALING_STATISTICS_SQL),
     "ride_batches": (rides.ride_batches, rides.RIDE_BATCHES_SQL),
     "ride_hours_slice": (rides.ride_hours_slice, rides.RIDE_HOURS_SLICE_SQL),
+    "ride_unusual_days": (rides.ride_unusual_days, rides.RIDE_UNUSUAL_DAYS_SQL),
+    "water_point_survey_drift": (
+        lambda spark, data_dir: reports.water_point_survey_drift(spark, data_dir).where(
+            "column IN ('population', 'longitude', 'funder', 'permit')"), reports.WATER_POINT_SURVEY_DRIFT_SQL),
     "score_request_validation": (requests.score_request_validation, requests.SCORE_REQUEST_VALIDATION_SQL),
     **{name: (getattr(water_points, name), sql) for name, sql in WP_SQL.items()},
 }
