@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 # Above this many entries a vocabulary is joined rather than broadcast.
-LITERAL_VOCAB_LIMIT = 200_000
+BROADCAST_ENTRIES = 200_000
 
 
 def term_counts(docs: DataFrame, key: str = "path", tokens: str = "tokens") -> DataFrame:
@@ -42,19 +42,24 @@ def capped_vocabulary(counts: DataFrame, size: int = 5000, first: tuple[str, str
                       "n")
 
 
-def encode_and_pad(docs: DataFrame, vocab_rows: list[tuple[str, int]], tokens: str = "tokens",
-                   width: int = 500, unknown: int = 1, pad: int = 0,
-                   ids: str = "ids", length: str = "length") -> DataFrame:
+def encode_and_pad(docs: DataFrame, vocabulary: DataFrame, key: str, tokens: str = "tokens", width: int = 500,
+                   unknown: int = 1, pad: int = 0, ids: str = "ids", length: str = "length") -> DataFrame:
     """First ``width`` tokens as vocabulary ids (unknown -> 1), right-padded with 0 to ``width``.
 
-    ``length`` is min(token count, width). The vocabulary is bounded by its size
-    parameter, so it is broadcast once per executor as a hash table and the
-    encoding stays narrow: no shuffle, no join, one lookup per token. (A map
-    literal would be scanned key by key for every token.)
+    ``length`` is min(token count, width). A vocabulary of up to BROADCAST_ENTRIES is sent to every executor
+    once as a hash table, so the encoding needs no shuffle and one lookup per token. (A map literal would be
+    scanned key by key for every token.) A larger one is joined by token, and documents are matched by ``key``.
     """
-    if len(vocab_rows) > LITERAL_VOCAB_LIMIT:
-        raise ValueError("vocabulary too large to broadcast; use encode_by_join")
-    table = docs.sparkSession.sparkContext.broadcast({t: int(i) for t, i in vocab_rows})
+    few = vocabulary.select("token", "id").limit(BROADCAST_ENTRIES + 1).collect()
+    first = F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, width)
+    docs = docs.withColumn(length, F.size(first).cast("int"))
+    if len(few) > BROADCAST_ENTRIES:
+        long = docs.select(key, F.posexplode(first).alias("pos", "token"))
+        found = encode_by_join(long, vocabulary, key, id_col="_id", unknown=unknown).select(key, F.col("ids").alias("_found"))
+        own = F.coalesce("_found", F.array().cast("array<int>"))
+        padded = F.concat(own, F.array_repeat(F.lit(pad), F.lit(width) - F.size(own))).cast("array<int>")
+        return docs.join(found, key, "left").withColumn(ids, padded).drop("_found")
+    table = docs.sparkSession.sparkContext.broadcast({r["token"]: int(r["id"]) for r in few})
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def encode(col: pd.Series) -> pd.Series:
@@ -67,8 +72,7 @@ def encode_and_pad(docs: DataFrame, vocab_rows: list[tuple[str, int]], tokens: s
 
         return col.map(one)
 
-    n = F.size(F.slice(F.coalesce(F.col(tokens), F.array().cast("array<string>")), 1, width))
-    return docs.withColumn(length, n.cast("int")).withColumn(ids, encode(F.col(tokens)))
+    return docs.withColumn(ids, encode(F.col(tokens)))
 
 
 def encode_by_join(long_tokens: DataFrame, vocab: DataFrame, key: str, pos: str = "pos",

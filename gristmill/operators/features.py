@@ -86,15 +86,17 @@ def one_hot_columns(levels: dict[str, list[str]], sep: str = "_") -> list[Column
     return out
 
 
-def one_hot_long(df: DataFrame, key: str, levels: dict[str, list[str]]) -> DataFrame:
-    """Long form (key, feature, indicator): one row per key and learned (column, level)."""
-    structs = []
-    for c, vals in levels.items():
-        for v in vals:
-            structs.append(F.struct(F.lit(f"{c}_{v}").alias("feature"),
-                                    F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0))
-                                    .alias("indicator")))
-    return df.select(F.col(key), F.inline(F.array(*structs)))
+def one_hot_long(df: DataFrame, key: str, train: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Long form (key, feature, indicator): one row per key and level that ``train`` holds for a column.
+
+    Levels stay a table that is joined by column, so their number has no limit.
+    """
+    pairs = lambda name: F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias(name))
+                                            for c in cols]))
+    levels = train.select(pairs("level")).where("level IS NOT NULL").distinct()
+    return df.select(key, pairs("value")).join(levels, "column").select(
+        key, F.concat_ws("_", "column", "level").alias("feature"),
+        F.coalesce((F.col("value") == F.col("level")).cast("int"), F.lit(0)).alias("indicator"))
 
 
 def robust_stats(df: DataFrame, cols: dict[str, Column]) -> dict[str, tuple[float, float]]:

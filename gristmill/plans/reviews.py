@@ -107,8 +107,7 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     # Cleaning runs Python over every review; keep its result for the vocabulary and the encoding.
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     counts = term_counts(tokens.where(F.col("split") == "train").select("path", "tokens"), key="path", tokens="tokens")
-    vocab_rows = [(r.token, r.id) for r in capped_vocabulary(counts, size=size).collect()]
-    encoded = encode_and_pad(tokens, vocab_rows, tokens="tokens", width=width)
+    encoded = encode_and_pad(tokens, capped_vocabulary(counts, size=size), "path", width=width)
     out = encoded.select("path", "split", "label", "length", "ids")
     folder = export_dir or scratch_path(spark, "encoded-reviews")
     for split in ("train", "test"):

@@ -108,6 +108,7 @@ def review_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | No
     vocab, weights, intercept, width, stop_words = linear_weights(PipelineModel.load(path))
     docs = review_corpus(spark, data_dir).where(F.col("split") == split).select("path", "text")
     cleaned = ReviewCleaner(inputCol="text", outputCol="tokens", width=width, stopWords=stop_words).transform(docs)
-    encoded = encode_and_pad(cleaned, [(t, i + 2) for i, t in enumerate(vocab)], tokens="tokens", width=width)
+    known = spark.createDataFrame([(t, i + 2) for i, t in enumerate(vocab)], "token string, id int")
+    encoded = encode_and_pad(cleaned, known, "path", width=width)
     prob = score_batches(linear_id_predictor(weights, intercept), "ids", width, batch_size)
     return encoded.select("path", (prob > 0.5).cast("int").alias("prediction"))

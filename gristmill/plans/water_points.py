@@ -231,10 +231,9 @@ def water_point_feature_table(spark: SparkSession, data_dir: str, output_path: s
 
 def water_point_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form indicators (id, feature, indicator) with levels learned from training rows."""
-    levels = fx.one_hot_levels(pump_train(spark, data_dir), ONE_HOT_COLUMNS)
     both = pump_train(spark, data_dir).select("id", *ONE_HOT_COLUMNS).unionByName(
         pump_test(spark, data_dir).select("id", *ONE_HOT_COLUMNS))
-    return fx.one_hot_long(both, "id", levels)
+    return fx.one_hot_long(both, "id", pump_train(spark, data_dir), ONE_HOT_COLUMNS)
 
 
 def water_point_robust_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from gristmill.functions import porter
 from gristmill.functions.random import uniform
 from gristmill.functions.text import detokenize, punctuation_tokens
-from gristmill.operators.corpus import encode_and_pad
+from gristmill.operators import corpus
 from gristmill.operators.ordering import rank_within, row_index
 
 
@@ -38,9 +39,12 @@ def test_row_index_and_rank_within_with_a_hot_key(spark):
             assert ranks[(k, v)] == i
 
 
-def test_encode_and_pad(spark):
+@pytest.mark.parametrize("entries", [200_000, 1])
+def test_encode_and_pad(spark, monkeypatch, entries):
     df = spark.createDataFrame([(1, ["a", "b", "zzz", "a"]), (2, []), (3, ["b"] * 7)], "id int, tokens array<string>")
-    out = {r.id: (r.length, r.ids) for r in encode_and_pad(df, [("a", 2), ("b", 3)], width=5).collect()}
+    monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", entries)
+    vocabulary = spark.createDataFrame([("a", 2), ("b", 3)], "token string, id int")
+    out = {r.id: (r.length, r.ids) for r in corpus.encode_and_pad(df, vocabulary, "id", width=5).collect()}
     assert out[1] == (4, [2, 3, 1, 2, 0])
     assert out[2] == (0, [0, 0, 0, 0, 0])
     assert out[3] == (5, [3, 3, 3, 3, 3])
