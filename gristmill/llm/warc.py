@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.llm.columns import read_table, stored
+from gristmill.llm.columns import by_slot, join_dealt, read_table, stored
 from gristmill.session import scratch_path, ship_package
 
 ARCHIVE_BYTES = 256 << 20
@@ -95,13 +95,18 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100) -> DataF
     html = F.coalesce("html", F.lit(""))
     known = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"),
                          F.octet_length(html).cast("long").alias("size"))
-    shared = (known.where(F.col("size") >= min_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-              .where((F.col("n") > 1) & F.col("first").isNotNull()).select("digest", "first"))
-    again = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
-    rows = known.join(stored(shared, "shared-payloads"), "digest", "left").select(
-        "page_id", "url", F.when(~again, F.col("html")).alias("html"), "size", "digest",
-        F.when(again, F.col("first")).alias("refers_to"))
+    shared = stored(known.where(F.col("size") >= min_bytes).groupBy("digest")
+                    .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                    .where((F.col("n") > 1) & F.col("first").isNotNull()), "shared-payloads")
+    # Only ids and digests meet the digests that many pages share; html moves by page, and only where it may be a copy.
+    maybe, clear = by_slot(known, shared, "digest")
+    copies = join_dealt(maybe.select("page_id", "digest").distinct(), shared, "digest",
+                        shared.agg(F.sum("n")).first()[0] or 1)
+    copies = stored(copies.where(~F.col("first").eqNullSafe(F.col("page_id"))).select(
+        F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), F.col("first").alias("refers_to")), "copies")
+    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    rows = maybe.join(copies, same, "left").drop("_id", "_digest").unionByName(clear, allowMissingColumns=True).select(
+        "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"), "size", "digest", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
