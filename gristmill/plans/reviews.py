@@ -6,7 +6,6 @@ class and rating live only in the path ``.../{train|test}/{pos|neg}/{n}_{rating}
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from gristmill.operators.corpus import capped_vocabulary, encode_and_pad, term_c
 from gristmill.operators.ordering import limit_per_group, row_index
 from gristmill.session import scratch_path
 from gristmill.sources.encoded import write_encoded
-from gristmill.sources.stored import materialize
+from gristmill.sources.stored import keep, materialize
 from gristmill.sources.tables import read_table
 
 PATH_PATTERN = r"(^|/)(train|test)/(pos|neg)/([0-9]+)_([0-9]+)\.txt$"
@@ -105,7 +104,7 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     tokens = corpus.select("path", "split", "label",
                            clean_tokens(F.coalesce("text", F.lit(""))).alias("tokens"))
     # Cleaning runs Python over every review; keep its result for the vocabulary and the encoding.
-    tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = keep(tokens, "review-tokens")
     counts = term_counts(tokens.where(F.col("split") == "train").select("path", "tokens"), key="path", tokens="tokens")
     encoded = encode_and_pad(tokens, capped_vocabulary(counts, size=size), "path", width=width)
     out = encoded.select("path", "split", "label", "length", "ids")

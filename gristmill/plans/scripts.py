@@ -10,7 +10,6 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from gristmill.operators.ordering import assign_batches, prefix_sum, row_index
 from gristmill.operators.sequences import (backoff_probabilities, draw_from_candidates, fit_backoff_weights,
                                            gather_sequence, ngram_counts, preceding_values, top_k_candidates)
 from gristmill.session import scratch_path
-from gristmill.sources.stored import materialize
+from gristmill.sources.stored import keep, materialize
 from gristmill.sources.tables import read_table
 
 RETURN_TOKEN = "||return||"
@@ -53,7 +52,7 @@ def script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("path", "line_no",
                     F.when(F.col("line_no") == F.col("_last"), punctuation_tokens("line"))
                     .otherwise(F.concat(punctuation_tokens("line"), F.array(F.lit(RETURN_TOKEN)))).alias("toks")))
-    toks = toks.withColumn("_n", F.size("toks")).persist(StorageLevel.MEMORY_AND_DISK)
+    toks = keep(toks.withColumn("_n", F.size("toks")), "script-lines")
     placed = prefix_sum(toks, ["path", "line_no"], "_n", "_g", composite=True)
     starts = placed.groupBy("path").agg(F.min("_g").alias("_start"))
     placed = placed.join(starts, "path")
@@ -68,7 +67,7 @@ def _vocabulary(tokens: DataFrame) -> DataFrame:
               .select("token", "n", (-F.col("n")).alias("_neg"), F.col("_f.fp").alias("_fp"),
                       F.col("_f.fq").alias("_fq")))
     # One row per distinct token; numbering it takes several passes, so keep it rather than re-tokenise.
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = keep(counts, "token-counts")
     # Most tokens occur once, so buckets are cut on the whole order and not on the count alone.
     ranked = row_index(counts, ["_neg", "_fp", "_fq"], "_id", composite=True)
     vocab = ranked.select("token", F.col("_id").cast("int").alias("id"), "n")
@@ -83,7 +82,7 @@ def script_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_id_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tokens = script_tokens(spark, data_dir).cache()
+    tokens = keep(script_tokens(spark, data_dir), "script-tokens")
     vocab = _vocabulary(tokens)
     ids = tokens.join(vocab.select("token", "id"), "token").select("path", "pos", "id", "token")
     return ids, vocab
@@ -164,7 +163,7 @@ def script_model_loss(spark: SparkSession, data_dir: str, train_share: float = 0
     asked = held.select("context", "target").distinct()
     known = backoff_probabilities(asked, ngrams, size, fit_backoff_weights(ngrams, size, max_order))
     known = backoff_probabilities(known, ngrams, size, [], name="frequency")
-    known = materialize(spark, lambda: known, root, "answers", "0")
+    known = keep(known, "script-answers")
     mean = lambda p: (F.sum(-F.log(p) * F.col("times")) / F.sum("times"))
     return held.join(known, ["context", "target"]).groupBy("path").agg(
         F.sum("times").alias("held_out"), mean("probability").alias("loss"), mean("frequency").alias("baseline_loss"))

@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gristmill.session import scratch_path
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether every task of the write to ``path`` was committed."""
@@ -38,6 +40,15 @@ def materialize(spark: SparkSession, build: Callable[[], DataFrame], root: str,
     return spark.read.parquet(path)
 
 
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder in the checkpoint area, for results that several steps read.
+
+    Unlike a cached table it takes no memory and outlives lost executors.
+    """
+    spark = df.sparkSession
+    return materialize(spark, lambda: df, scratch_path(spark, name), "table", "0")
+
+
 def append_snapshot(df: DataFrame, epoch: int, path: str, column: str = "epoch") -> None:
     """Store one epoch's rows under ``path``, partitioned by epoch; rewriting an epoch replaces it."""
     from pyspark.sql import functions as F
