@@ -59,7 +59,7 @@ def by_slot(df: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, Data
     """
     slot = F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int")
     slots = F.broadcast(stored(ids.select(slot.alias("_slot")).distinct(), "slots"))
-    at = slot == F.col("_slot")
+    at = slot == slots["_slot"]  # not by name alone, which ``df`` may have too
     return df.join(slots, at, "left_semi"), df.join(slots, at, "left_anti")
 
 
@@ -77,6 +77,7 @@ def join_dealt(rows: DataFrame, per_key: DataFrame, key: str, total: int) -> Dat
     busy = per_key.where(F.col("n") * SHARES > total).select(F.col(key).alias("_key"), deals.alias("_deals"))
     others = [c for c in rows.columns if c != key]
     left = (rows.join(F.broadcast(busy), F.col(key) == F.col("_key"), "left")
-            .withColumn("_deal", F.when(F.col("_deals") > 0, F.pmod(F.xxhash64(*others), "_deals").cast("int")).otherwise(0)))
+            .withColumn("_deal", F.when(F.col("_deals") > 0, F.pmod(F.xxhash64(*others), "_deals")).otherwise(0)
+                        .cast("int")))
     right = per_key.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(1), deals) - 1)))
     return left.drop("_key", "_deals").join(right, [key, "_deal"]).drop("_deal", "n")
