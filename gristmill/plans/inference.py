@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, FloatType
 
 from gristmill.functions import pixels as image_ops
 from gristmill.functions.arrays import softmax_at
+from gristmill.operators.directions import main_directions
 from gristmill.plans.images import decoded_catalog, face_training_tensors, latent_vectors
 from gristmill.session import scratch_path, ship_package
 from gristmill.sources.stored import read_snapshot
@@ -242,6 +243,48 @@ def generate_images(spark: SparkSession, data_dir: str, make_generator: Callable
     return spark.read.parquet(path)
 
 
+def train_face_generator(spark: SparkSession, data_dir: str, dim: int = 100, size: int = 32, seed: int = 42,
+                         model_dir: str | None = None) -> str | None:
+    """Learn how the training faces vary and save it as a generator; its folder, or none without different faces.
+
+    A face is the mean face plus the main directions of variation, one for each latent value. Under ``model_dir``, by
+    default a new folder in the checkpoint area, ``generator`` holds both and ``losses`` what each pass left unexplained.
+    """
+    found = main_directions(face_training_tensors(spark, data_dir, size), "data", dim, seed=seed)
+    if found is None:
+        return None
+    mean, directions, losses = found
+    folder = model_dir or scratch_path(spark, "face-generator")
+    rows = [(-1, mean.tolist()), *enumerate((directions * math.sqrt(3)).tolist())]  # a latent value deviates by 1 / sqrt(3)
+    spark.createDataFrame(rows, "latent int, weights array<double>").write.mode("overwrite").parquet(f"{folder}/generator")
+    spark.createDataFrame(list(enumerate(losses)), "pass int, loss double").write.mode("overwrite").parquet(
+        f"{folder}/losses")
+    return folder
+
+
+def saved_generator(spark: SparkSession, model_dir: str) -> Callable[[], Callable]:
+    """A saved generator in the form that ``generate_images`` takes."""
+    rows = spark.read.parquet(f"{model_dir}/generator").orderBy("latent").collect()
+    mean, *directions = (np.array(r["weights"], np.float32) for r in rows)
+
+    def make() -> Callable[[np.ndarray], np.ndarray]:
+        return lambda z: np.clip(mean + np.asarray(z, np.float32)[:, :len(directions)] @ np.stack(directions), -1, 1)
+
+    return make
+
+
+def face_generator(spark: SparkSession, data_dir: str, n: int = 1000, dim: int = 100, seed: int = 42,
+                   model_dir: str | None = None) -> DataFrame:
+    """``n`` new faces from a generator trained on all face images, or from the one saved under ``model_dir``."""
+    folder = model_dir or train_face_generator(spark, data_dir, dim, seed=seed)
+    if folder is None:
+        return spark.createDataFrame([], "id long, data array<float>")
+    make = predict_batch_udf(saved_generator(spark, folder), return_type=ArrayType(FloatType()), batch_size=256,
+                             input_tensor_shapes=[[dim]])
+    latent = latent_vectors(spark, data_dir, n, dim, seed)
+    return latent.select("id", make("z").alias("data"))
+
+
 def generated_sample_snapshots(spark: SparkSession, data_dir: str, epoch: int = -1, samples: int | None = None,
                                dim: int = 100, size: int = 32, path: str | None = None,
                                load: Callable[[int], Callable] | None = None) -> DataFrame:

@@ -121,3 +121,18 @@ def test_photo_tensors_have_the_models_input_shape(spark, tiny_dir):
     rows = inference.photo_model_tensors(spark, tiny_dir).collect()
     assert sorted(r.image_id for r in rows) == sorted(r.image_id for r in catalog.collect())
     assert all(r.shape == [3, 224, 224] and len(r.data) == 3 * 224 * 224 for r in rows)
+
+
+def test_new_faces_resemble_the_training_faces(spark, tiny_dir, tmp_path):
+    faces = np.array([r.data for r in images.face_training_tensors(spark, tiny_dir).collect()])
+    folder = inference.train_face_generator(spark, tiny_dir, model_dir=str(tmp_path / "faces"))
+    made = np.array([r.data for r in inference.face_generator(spark, tiny_dir, n=300, model_dir=folder).orderBy("id").collect()])
+    assert made.shape == (300, 3072) and np.abs(made).max() <= 1 and len(np.unique(made, axis=0)) == 300
+    assert np.abs(made.mean(0) - faces.mean(0)).mean() < 0.1
+    assert 0.5 < made.std(0).mean() / faces.std(0).mean() < 1.5
+    rough = lambda x: (np.diff(x.reshape(-1, 3, 32, 32), axis=3) ** 2).mean()
+    assert rough(made) < 2 * rough(faces)
+    losses = [r.loss for r in spark.read.parquet(f"{folder}/losses").orderBy("pass").collect()]
+    assert losses[-1] <= losses[0]
+    again = inference.generate_images(spark, tiny_dir, inference.saved_generator(spark, folder), path=str(tmp_path / "made"))
+    assert again.count() == len(faces)
