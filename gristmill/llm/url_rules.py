@@ -108,3 +108,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules allow or block the address of every page."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark))
+
+
+# The same for RULES: every address is compared with every rule (DuckDB).
+PAGE_URL_VERDICTS_SQL = r"""
+WITH rules(host, path, action) AS (
+  VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+         ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), rests AS (
+  SELECT page_id, coalesce(regexp_extract(url, '(?s)^.*?://(.*)$', 1), '') AS rest FROM pages
+), parts AS (
+  SELECT page_id, translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS host, regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path
+  FROM rests
+), fits AS (
+  SELECT page_id, arg_max(r, length(r.host || r.path)) AS best
+  FROM parts p JOIN rules r ON (p.host = r.host OR ends_with(p.host, '.' || r.host)) AND starts_with(p.path, r.path)
+  GROUP BY page_id
+)
+SELECT page_id, host, path, best.host || best.path AS rule, coalesce(best.action, 'allow') AS verdict
+FROM parts LEFT JOIN fits USING (page_id)
+"""

@@ -12,6 +12,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from duckdb_rows import rows_equal
 
 from gristmill.llm import filter_audit, hard_negatives, url_rules
 
@@ -50,6 +51,10 @@ def test_addresses_take_the_longest_rule(spark, monkeypatch, shares):
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
 
 
+def test_verdicts_on_tables_equal_sql(spark, tiny_dir):
+    rows_equal(url_rules.page_url_verdicts(spark, tiny_dir), url_rules.PAGE_URL_VERDICTS_SQL, tiny_dir)
+
+
 def test_addresses_without_rules_or_pages(spark):
     pages = spark.createDataFrame([(1, "x://a.com/b")], "page_id long, url string")
     rules = url_rules.rule_table(spark)
