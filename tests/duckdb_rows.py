@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["pump_train", "pump_test", "pump_labels", "ride_hours", "reviews", "score_requests",
-          "script_lines", "image_files", "detections", "class_logits", "detector_classes", "train_log"]
+          "script_lines", "image_files", "detections", "class_logits", "detector_classes", "train_log", "pages"]
 
 
 def duck(data_dir: str):
