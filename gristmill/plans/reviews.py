@@ -107,7 +107,7 @@ def review_encoded_training_set(spark: SparkSession, data_dir: str, width: int =
     tokens = keep(tokens, "review-tokens")
     counts = term_counts(tokens.where(F.col("split") == "train").select("path", "tokens"), key="path", tokens="tokens")
     encoded = encode_and_pad(tokens, capped_vocabulary(counts, size=size), "path", width=width)
-    out = encoded.select("path", "split", "label", "length", "ids")
+    out = keep(encoded.select("path", "split", "label", "length", "ids"), "encoded-table")
     folder = export_dir or scratch_path(spark, "encoded-reviews")
     for split in ("train", "test"):
         write_encoded(out.where(F.col("split") == split), f"{folder}/{split}", width)

@@ -9,10 +9,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 def write_encoded(df: DataFrame, path: str, width: int, label: str = "label", length: str = "length",
                   ids: str = "ids") -> None:
-    """Write ``label, length, ids[0] .. ids[width-1]`` without a header."""
-    cols = [F.col(label).cast("int"), F.col(length).cast("int")]
-    cols += [F.col(ids)[i].alias(f"i{i}") for i in range(width)]
-    df.select(*cols).write.mode("overwrite").option("header", "false").csv(path)
+    """Write ``label, length, ids[0] .. ids[width-1]`` without a header. Whole numbers need no quotes, so lines are text."""
+    line = F.concat_ws(",", F.col(label).cast("int"), F.col(length).cast("int"), F.slice(ids, 1, width).cast("array<string>"))
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_encoded(spark: SparkSession, path: str, width: int, limit: int | None = None) -> DataFrame:
