@@ -20,6 +20,8 @@ from gristmill.functions.random import uniform
 from gristmill.operators.ordering import rank_within
 
 ROWS_PER_FIT_PARTITION = 1_000_000
+# Numbers that one task holds of a table of vectors, 80 MB.
+VALUES_PER_FIT_PARTITION = 10_000_000
 # Tree ensembles do heavy work per pass and gain from at least this many tasks
 # even on small tables; iterative optimisers with cheap passes do better with
 # fewer. Either way the layout is a constant or a function of the data alone.
@@ -70,15 +72,16 @@ def vector_feature_names(model: PipelineModel, categorical: Sequence[str], numer
 
 def canonical_layout(df: DataFrame, key: str, rows: int | None = None,
                      rows_per_partition: int = ROWS_PER_FIT_PARTITION,
-                     min_partitions: int = 1) -> DataFrame:
+                     min_partitions: int = 1, width: int = 1) -> DataFrame:
     """Hash-partition by ``key`` into a count fixed by the row count, sorted by ``key``.
 
     MLlib samplers seed per partition, so a fit is only reproducible when the
     partition layout is. This layout depends on the data alone, not on how the
-    input happened to be split, and spreads rows evenly over the cluster.
+    input happened to be split, and spreads rows evenly over the cluster. With rows
+    of ``width`` numbers a partition holds fewer of them.
     """
     n = df.count() if rows is None else rows
-    parts = max(min_partitions, math.ceil(n / rows_per_partition))
+    parts = max(min_partitions, math.ceil(n / rows_per_partition), math.ceil(n * width / VALUES_PER_FIT_PARTITION))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 

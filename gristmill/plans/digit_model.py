@@ -20,6 +20,7 @@ from gristmill.plans.images import digit_tensors
 from gristmill.session import scratch_path
 
 HIDDEN = [120, 84]
+DIGIT_PIXELS = 784
 
 
 def train_by_epochs(spark: SparkSession, data_dir: str, epochs: int = 5, iterations: int = 20,
@@ -31,7 +32,7 @@ def train_by_epochs(spark: SparkSession, data_dir: str, epochs: int = 5, iterati
     """
     tensors = digit_tensors(spark, data_dir).select("image_id", "split", "label",
                                                     array_to_vector("data").alias("features"))
-    tensors = mx.canonical_layout(tensors, "image_id").persist(StorageLevel.MEMORY_AND_DISK)
+    tensors = mx.canonical_layout(tensors, "image_id", width=DIGIT_PIXELS).persist(StorageLevel.MEMORY_AND_DISK)
     train = tensors.where(F.col("split") == "train")
     width = len(train.select("features").first()["features"])
     layers = [width, *HIDDEN, 10]

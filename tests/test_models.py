@@ -66,3 +66,10 @@ def test_balanced_weights_equalise_classes(spark):
     totals = [r.w for r in w]
     assert max(totals) - min(totals) == pytest.approx(0, abs=1e-9)
     assert sum(totals) == pytest.approx(100)
+
+
+def test_wide_rows_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mx, "VALUES_PER_FIT_PARTITION", 5_000)
+    parts = lambda **width: mx.canonical_layout(spark.range(100), "id", **width).rdd.glom().map(len).collect()
+    assert parts() == [100]
+    assert len(parts(width=784)) == 16 and sum(parts(width=784)) == 100
