@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gristmill.functions.random import uniform
 from gristmill.operators.descent import Network, fit_network
 from gristmill.operators.features import standard_stats
-from gristmill.operators.models import canonical_layout
+from gristmill.operators import models as mx
 from gristmill.operators.ordering import assign_batches, rank_within, row_index, slice_rows
 from gristmill.session import scratch_path
 from gristmill.sources.tables import read_table
@@ -121,6 +121,10 @@ def _fit_gbt(table: DataFrame, max_iter: int = 40, depth: int = 5, seed: int = 4
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import GBTRegressor
 
+    # Encoded hours take next to no room in a file, so a file's size says little about what a task has to hold.
+    rows = table.count()
+    if rows * INPUTS > mx.VALUES_PER_FIT_PARTITION:
+        table = mx.canonical_layout(table, "instant", rows, width=INPUTS)
     data = table.withColumn("fv", array_to_vector("features")).persist()
     gbt = GBTRegressor(featuresCol="fv", labelCol="target", maxIter=max_iter, maxDepth=depth, stepSize=0.1,
                        seed=seed)
@@ -151,7 +155,7 @@ def train_demand_network(spark: SparkSession, data_dir: str, steps: int = 3500,
     rows = ride_feature_table(spark, data_dir, stats_path=f"{folder}/statistics").where(F.col("split") != "test")
     i, j = np.arange(INPUTS)[:, None], np.arange(HIDDEN)
     start = Network(np.cos(HIDDEN * i + j + 1) * np.sqrt(2 / INPUTS), np.cos(j + 1) * np.sqrt(2 / HIDDEN))
-    ordered = canonical_layout(rows.select("instant", "features", "target", "split"), "instant")
+    ordered = mx.canonical_layout(rows.select("instant", "features", "target", "split"), "instant")
     net, curve = fit_network(ordered, start, steps, RATE, F.col("split") == "train")
     weights = [(net.hidden.tolist(), net.out.tolist())]
     spark.createDataFrame(weights, "hidden array<array<double>>, out array<double>").write.mode("overwrite").parquet(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gristmill.operators import models as mx
+from gristmill.plans import rides
 from gristmill.plans import water_point_models as wm
 
 
@@ -73,3 +74,11 @@ def test_wide_rows_are_spread_over_more_tasks(spark, monkeypatch):
     parts = lambda **width: mx.canonical_layout(spark.range(100), "id", **width).rdd.glom().map(len).collect()
     assert parts() == [100]
     assert len(parts(width=784)) == 16 and sum(parts(width=784)) == 100
+
+
+def test_ride_trees_are_fitted_on_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(mx, "VALUES_PER_FIT_PARTITION", 56 * 50)
+    table = spark.range(200).selectExpr("id AS instant", "'train' AS split", "double(id % 7) AS target",
+                                        "transform(sequence(1, 56), i -> double((id + i) % 5)) AS features").coalesce(1)
+    _, data = rides._fit_gbt(table, max_iter=1, depth=2)
+    assert data.rdd.getNumPartitions() == 4 and data.count() == 200
