@@ -7,7 +7,7 @@ catalogue keeps geometry and the folder-derived collection, split and label.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,20 +35,23 @@ DIGIT_MEAN, DIGIT_STD = 0.13, 0.31
 Decoder = Callable[[bytes | None], np.ndarray]
 
 
+#: Images whose pixels a task holds at a time. Files are small and come by the thousand, their pixels are not.
+IMAGES_AT_ONCE = 32
+
+
 def _decode_udf(decode: Decoder):
+    def one(data: bytes | None) -> tuple:
+        try:
+            img = decode(bytes(data) if data is not None else None)
+            return True, None, *img.shape, img.tobytes()
+        except png.DecodeError as e:
+            return False, e.reason, None, None, None, None
+
     @F.pandas_udf(DECODED)
-    def decoded(content: pd.Series) -> pd.DataFrame:
-        out = {k: [] for k in ["ok", "reason", "height", "width", "channels", "pixels"]}
-        for data in content:
-            try:
-                img = decode(bytes(data) if data is not None else None)
-                h, w, c = img.shape
-                vals = (True, None, h, w, c, img.tobytes())
-            except png.DecodeError as e:
-                vals = (False, e.reason, None, None, None, None)
-            for k, v in zip(out, vals):
-                out[k].append(v)
-        return pd.DataFrame(out)
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for content in batches:
+            for at in range(0, len(content), IMAGES_AT_ONCE):
+                yield pd.DataFrame([one(data) for data in content[at:at + IMAGES_AT_ONCE]], columns=DECODED.names, dtype=object)
 
     return decoded
 

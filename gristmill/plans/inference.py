@@ -26,13 +26,12 @@ from pyspark.sql.types import ArrayType, BinaryType, FloatType
 from gristmill.functions import pixels as image_ops
 from gristmill.functions.arrays import softmax_at
 from gristmill.operators.directions import main_directions
-from gristmill.plans.images import decoded_catalog, face_training_tensors, latent_vectors
+from gristmill.plans.images import IMAGES_AT_ONCE, decoded_catalog, face_training_tensors, latent_vectors
 from gristmill.session import scratch_path, ship_package
 from gristmill.sources.stored import read_snapshot
 from gristmill.sources.tables import read_table
 
 SLOTS = 100
-IMAGES_AT_ONCE = 32
 SAMPLES_A_TASK = 4096
 # Channel means and deviations that classifiers trained on natural photos expect.
 PHOTO_MEAN, PHOTO_STD = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
@@ -215,8 +214,10 @@ def to_pixels(x, shape: tuple[int, int, int], gain: float = 127.5, offset: float
     ship_package()
 
     @F.pandas_udf(BinaryType())
-    def pixels(tensors: pd.Series) -> pd.Series:
-        return tensors.map(lambda t: image_ops.to_bytes(t, shape, gain, offset))
+    def pixels(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for tensors in batches:
+            for at in range(0, len(tensors), IMAGES_AT_ONCE):
+                yield tensors[at:at + IMAGES_AT_ONCE].map(lambda t: image_ops.to_bytes(t, shape, gain, offset))
 
     return pixels(x)
 

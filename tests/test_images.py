@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from gristmill.functions import pixels
@@ -40,6 +41,13 @@ def test_images_are_decoded_once(spark, tiny_dir):
     assert valid._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_pixels_are_made_for_few_images_at_a_time():
+    """Made-up files of one byte, each a picture of one shade."""
+    decode = images._decode_udf(lambda data: np.full((2, 3, 1), data[0], np.uint8)).func
+    parts = list(decode(iter([pd.Series([bytes([i]) for i in range(70)]), pd.Series([b"x"])])))
+    assert max(map(len, parts)) <= images.IMAGES_AT_ONCE and [p[0] for part in parts for p in part["pixels"]] == [*range(70), 120]
+
+
 def test_adversarial_losses_formula(spark):
     # made-up discriminator logits for the test
     rows = [(2.0, True), (-1.0, True), (0.5, False), (-3.0, False)]
