@@ -9,8 +9,11 @@ per-value Python and run in Arrow batches: decoding HTML character entities
 from __future__ import annotations
 
 import html
+from collections.abc import Callable
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -80,11 +83,22 @@ def remove_words(tokens, words) -> Column:
     return F.filter(_col(tokens), lambda t: ~t.isin(words))
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def stem_tokens(s: pd.Series) -> pd.Series:
+def map_tokens(lists: pa.Array, change: Callable, to: pa.DataType) -> pa.Array:
+    """``change`` applied to every token of a column of arrays; null arrays stay null.
+
+    Each different token of a batch becomes a Python object once; the others stay in Arrow's compact form.
+    """
+    words = lists.flatten().dictionary_encode()
+    made = pa.array([None if w is None else change(w) for w in words.dictionary.to_pylist()], to)
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0)).cast(pa.int32())
+    offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends])
+    return pa.ListArray.from_arrays(offsets, made.take(words.indices), mask=lists.is_null() if lists.null_count else None)
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def stem_tokens(s: pa.Array) -> pa.Array:
     """Porter-stem every token of each array, keeping order."""
-    stem = porter.stem
-    return s.map(lambda arr: None if arr is None else [stem(t) for t in arr])
+    return map_tokens(s, porter.stem, pa.string())
 
 
 def clean_tokens(c, stop_words=None, separator: str = "") -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from gristmill.functions.text import map_tokens
+from gristmill.session import ship_package
+
 # Above this many entries a vocabulary is joined rather than broadcast.
 BROADCAST_ENTRIES = 200_000
 
@@ -61,18 +64,37 @@ def encode_and_pad(docs: DataFrame, vocabulary: DataFrame, key: str, tokens: str
         return docs.join(found, key, "left").withColumn(ids, padded).drop("_found")
     table = docs.sparkSession.sparkContext.broadcast({r["token"]: int(r["id"]) for r in few})
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(col: pd.Series) -> pd.Series:
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(lists: pa.Array) -> pa.Array:
         vocab = table.value
+        return map_tokens(lists, lambda t: vocab.get(t, unknown), pa.int32())
+
+    # A null among the tokens is unknown too.
+    known = F.transform(encode(first), lambda i: F.coalesce(i, F.lit(unknown)))
+    return docs.withColumn("_known", known).withColumn(ids, F.concat("_known", F.array_repeat(
+        F.lit(pad), F.lit(width) - F.size("_known")))).drop("_known")
+
 
-        def one(arr):
-            head = [] if arr is None else list(arr[:width])
-            out = [vocab.get(t, unknown) for t in head]
-            return out + [pad] * (width - len(out))
+def encode_tokens(pieces: DataFrame, vocabulary: DataFrame, key: str, tokens: str = "tokens", ids: str = "ids") -> DataFrame:
+    """The array ``tokens`` replaced by vocabulary ids, for a vocabulary that holds every token.
+
+    Up to BROADCAST_ENTRIES entries are sent to every executor, so nothing is shuffled. A larger vocabulary is joined by
+    token, and the pieces are put together again by their unique ``key``.
+    """
+    few = vocabulary.select("token", "id").limit(BROADCAST_ENTRIES + 1).collect()
+    if len(few) > BROADCAST_ENTRIES:
+        found = encode_by_join(pieces.select(key, F.posexplode(tokens).alias("pos", "token")), vocabulary, key, id_col="_id")
+        return pieces.drop(tokens).join(found.select(key, F.col("ids").cast("array<int>").alias(ids)), key)
+    table = pieces.sparkSession.sparkContext.broadcast({r["token"]: int(r["id"]) for r in few})
+    ship_package(pieces.sparkSession)
 
-        return col.map(one)
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(lists: pa.Array) -> pa.Array:
+        return map_tokens(lists, table.value.__getitem__, pa.int32())
 
-    return docs.withColumn(ids, encode(F.col(tokens)))
+    return pieces.withColumn(ids, encode(tokens)).drop(tokens)
 
 
 def encode_by_join(long_tokens: DataFrame, vocab: DataFrame, key: str, pos: str = "pos",

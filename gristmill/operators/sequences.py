@@ -40,9 +40,41 @@ def gather_sequence(long_df: DataFrame, key: str, pos: str, value: str, name: st
             .select(key, F.transform("_s", lambda s: s["v"]).alias(name)))
 
 
+def values_in_context(pieces: DataFrame, keys: Sequence[str], start: str, values: str, k: int, pos: str = "pos",
+                      value: str = "value", name: str = "prev", block: int = BLOCK) -> DataFrame:
+    """One row per value (keys, ``pos``, ``value``) with ``name``, the up to ``k`` values before it, oldest first.
+
+    ``pieces`` are arrays of values, none of them empty, that follow each other within their keys; ``start`` is the
+    position of a piece's first value. Whole pieces are shuffled, which takes a fraction of the room of single values.
+    A piece belongs to the block of positions that it starts in, and its last values go to the next pieces' block as well.
+    """
+    if block < k:
+        raise ValueError("block must be at least k")
+    size, first = F.size(values), F.col(start).cast("long")
+    block_of = lambda p: F.floor(p / F.lit(block))
+    tail = F.least(size, F.lit(k))
+    own = F.struct(first.alias("s"), F.lit(True).alias("own"), F.col(values).alias("v"))
+    halo = F.struct((first + size - tail).alias("s"), F.lit(False).alias("own"), F.slice(values, size - tail + 1, tail).alias("v"))
+    spread = pieces.select(*keys, block_of(first).alias("_own"), own.alias("_p"), halo.alias("_h"), F.explode(F.array_distinct(
+        F.array(block_of(first), block_of(first + size), block_of(first + size + k - 1)))).alias("_blk"))
+    blocks = (spread.select(*keys, "_blk", F.when(F.col("_blk") == F.col("_own"), F.col("_p")).otherwise(F.col("_h")).alias("_p"))
+              .groupBy(*keys, "_blk").agg(F.sort_array(F.collect_list("_p")).alias("_s")).where(F.exists("_s", lambda p: p["own"])))
+    flat = blocks.select(*keys, F.flatten(F.transform("_s", lambda p: p["v"])).alias("_all"),
+                         F.get(F.filter("_s", lambda p: p["own"]), F.lit(0))["s"].alias("_from"),
+                         F.aggregate(F.filter("_s", lambda p: ~p["own"]), F.lit(0), lambda n, p: n + F.size(p["v"])).alias("_lead"))
+    rows = F.transform(F.sequence(F.col("_lead"), F.size("_all") - 1), lambda i: F.struct(
+        (F.col("_from") + i - F.col("_lead")).cast("int").alias(pos), F.get("_all", i).alias(value),
+        F.slice("_all", F.greatest(i - k, F.lit(0)) + 1, F.least(i, F.lit(k))).alias(name)))
+    return flat.select(*keys, F.inline(rows))
+
+
 def ngram_counts(ids_long: DataFrame, key: str, pos: str, value: str, max_order: int = 3) -> DataFrame:
     """(order, context, target, n, p) for contexts of 0..max_order-1 preceding values, never crossing keys."""
-    with_prev = preceding_values(ids_long, key, pos, value, max_order - 1)
+    return count_ngrams(preceding_values(ids_long, key, pos, value, max_order - 1), value, max_order)
+
+
+def count_ngrams(with_prev: DataFrame, value: str, max_order: int = 3) -> DataFrame:
+    """The table of ``ngram_counts`` from values that already have their ``max_order - 1`` preceding ones in ``prev``."""
     orders = F.array(*[F.struct(F.lit(k).alias("order"),
                                 F.slice(F.col("prev"), F.greatest(F.size("prev") - F.lit(k - 2), F.lit(1)), k - 1)
                                 .alias("context") if k > 1 else F.array().cast("array<int>").alias("context"),

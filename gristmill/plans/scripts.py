@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from gristmill.functions.random import uniform
 from gristmill.functions.text import detokenize, punctuation_tokens
-from gristmill.operators.ordering import assign_batches, prefix_sum, row_index
-from gristmill.operators.sequences import (backoff_probabilities, draw_from_candidates, fit_backoff_weights,
-                                           gather_sequence, ngram_counts, preceding_values, top_k_candidates)
+from gristmill.operators.corpus import encode_tokens
+from gristmill.operators.ordering import prefix_sum, row_index
+from gristmill.operators.sequences import (backoff_probabilities, count_ngrams, draw_from_candidates, fit_backoff_weights,
+                                           gather_sequence, top_k_candidates, values_in_context)
 from gristmill.session import scratch_path
 from gristmill.sources.stored import keep, materialize
 from gristmill.sources.tables import read_table
 
 RETURN_TOKEN = "||return||"
 PAD_TOKEN = "<PAD>"
+#: Lines, with all their tokens, that one task puts in order.
+LINES_PER_BUCKET = 200_000
 
 
 def script_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,60 +42,68 @@ def script_corpus_text(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("path", "lines", F.array_join(F.transform("_l", lambda s: s["line"]), "\n").alias("text")))
 
 
-def script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(path, pos, token): each file's text tokenised with named punctuation tokens.
+def _placed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that hold tokens: path, start, place and tokens.
 
-    Tokenising the joined text equals tokenising each line and adding a
-    ``||return||`` token after every line but the last, so lines are tokenised
-    independently and placed by a prefix sum of token counts.
+    ``start`` is the position of a line's first token within its file, ``place`` that among the tokens of all files.
+    Tokenising the joined text equals tokenising each line and adding a ``||return||`` token after every line but the
+    last, so lines are tokenised independently and placed by a prefix sum of token counts. Tokens stay together by
+    line: apart, each would carry its path and position through every shuffle.
     """
     lines = script_lines(spark, data_dir)
-    last = lines.groupBy("path").agg(F.max("line_no").alias("_last"))
+    # Small results are stored, so that Spark knows their size and needn't shuffle the lines to join them.
+    last = keep(lines.groupBy("path").agg(F.max("line_no").alias("_last")), "script-ends")
     toks = (lines.join(last, "path")
             .select("path", "line_no",
                     F.when(F.col("line_no") == F.col("_last"), punctuation_tokens("line"))
-                    .otherwise(F.concat(punctuation_tokens("line"), F.array(F.lit(RETURN_TOKEN)))).alias("toks")))
-    toks = keep(toks.withColumn("_n", F.size("toks")), "script-lines")
-    placed = prefix_sum(toks, ["path", "line_no"], "_n", "_g", composite=True)
-    starts = placed.groupBy("path").agg(F.min("_g").alias("_start"))
-    placed = placed.join(starts, "path")
-    return placed.select("path", (F.col("_g") - F.col("_start")).alias("_o"), F.posexplode("toks").alias("_i", "token")) \
-        .select("path", (F.col("_o") + F.col("_i")).cast("int").alias("pos"), "token")
-
-
-def _vocabulary(tokens: DataFrame) -> DataFrame:
-    counts = (tokens.groupBy("token")
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.min(F.struct(F.col("path").alias("fp"), F.col("pos").alias("fq"))).alias("_f"))
-              .select("token", "n", (-F.col("n")).alias("_neg"), F.col("_f.fp").alias("_fp"),
-                      F.col("_f.fq").alias("_fq")))
-    # One row per distinct token; numbering it takes several passes, so keep it rather than re-tokenise.
-    counts = keep(counts, "token-counts")
+                    .otherwise(F.concat(punctuation_tokens("line"), F.array(F.lit(RETURN_TOKEN)))).alias("tokens")))
+    toks = keep(toks.withColumn("_n", F.size("tokens")).where("_n > 0"), "script-lines")
+    placed = keep(prefix_sum(toks, ["path", "line_no"], "_n", "place", composite=True, rows_per_bucket=LINES_PER_BUCKET)
+                  .select("path", "place", "tokens"), "script-places")
+    starts = keep(placed.groupBy("path").agg(F.min("place").alias("_start")), "script-starts")
+    return placed.join(starts, "path").select("path", (F.col("place") - F.col("_start")).alias("start"), "place", "tokens")
+
+
+def script_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, pos, token): each file's text tokenised with named punctuation tokens."""
+    return _placed_lines(spark, data_dir).select("path", "start", F.posexplode("tokens").alias("_i", "token")).select(
+        "path", (F.col("start") + F.col("_i")).cast("int").alias("pos"), "token")
+
+
+def _vocabulary(lines: DataFrame) -> DataFrame:
+    tokens = lines.select("place", F.posexplode("tokens").alias("_i", "token"))
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(F.col("place") + F.col("_i")).alias("_first"))
+    # One row per distinct token; numbering it takes several passes, so keep it rather than count again.
+    counts = keep(counts.withColumn("_neg", -F.col("n")), "token-counts")
     # Most tokens occur once, so buckets are cut on the whole order and not on the count alone.
-    ranked = row_index(counts, ["_neg", "_fp", "_fq"], "_id", composite=True)
+    ranked = row_index(counts, ["_neg", "_first"], "_id", composite=True)
     vocab = ranked.select("token", F.col("_id").cast("int").alias("id"), "n")
-    size = counts.count()
-    pad = tokens.sparkSession.createDataFrame([(PAD_TOKEN, size, 0)], "token string, id int, n bigint")
+    pad = lines.sparkSession.createDataFrame([(PAD_TOKEN, counts.count(), 0)], "token string, id int, n bigint")
     return vocab.unionByName(pad)
 
 
 def script_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with an id from 0 by count (ties: first occurrence), then '<PAD>' last with count 0."""
-    return _vocabulary(script_tokens(spark, data_dir))
+    return _vocabulary(_placed_lines(spark, data_dir))
+
+
+def _encoded_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines that hold tokens as (path, start, ids), and the vocabulary."""
+    lines = _placed_lines(spark, data_dir)
+    vocab = keep(_vocabulary(lines), "script-vocabulary")
+    return keep(encode_tokens(lines, vocab, "place").select("path", "start", "ids"), "script-ids"), vocab
 
 
-def _token_id_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tokens = keep(script_tokens(spark, data_dir), "script-tokens")
-    vocab = _vocabulary(tokens)
-    ids = tokens.join(vocab.select("token", "id"), "token").select("path", "pos", "id", "token")
-    return ids, vocab
+def _whole_files(lines: DataFrame, values: str) -> DataFrame:
+    """One row per file with the values of all its lines in one array."""
+    return (lines.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("start", F.col(values).alias("v")))).alias("_s"))
+            .select("path", F.flatten(F.transform("_s", lambda s: s["v"])).alias(values)))
 
 
 def script_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: the ids of its tokens in order, and the count."""
-    ids, _ = _token_id_long(spark, data_dir)
-    out = gather_sequence(ids, "path", "pos", "id", "ids")
-    return out.select("path", F.size("ids").cast("int").alias("length"), F.col("ids").cast("array<int>"))
+    lines, _ = _encoded_lines(spark, data_dir)
+    return _whole_files(lines, "ids").select("path", F.size("ids").cast("int").alias("length"), "ids")
 
 
 def decode_ids(ids_df: DataFrame, vocab: DataFrame, key: str = "path") -> DataFrame:
@@ -108,23 +119,24 @@ def script_training_windows(spark: SparkSession, data_dir: str, length: int = 10
     Windows come from overlapping position blocks, never from one task per file;
     positions are per-file offsets (a prefix sum over files) plus the start.
     """
-    ids, _ = _token_id_long(spark, data_dir)
-    with_prev = preceding_values(ids, "path", "pos", "id", length, "context")
-    wins = (with_prev.where(F.col("pos") >= length)
-            .select("path", (F.col("pos") - length).cast("int").alias("start"),
-                    F.col("context").cast("array<int>"), F.col("id").cast("int").alias("target")))
-    per_file = (ids.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    lines, _ = _encoded_lines(spark, data_dir)
+    per_file = (lines.groupBy("path").agg(F.sum(F.size("ids")).alias("_n"))
                 .withColumn("_w", F.greatest(F.col("_n") - F.lit(length), F.lit(0))))
-    offsets = prefix_sum(per_file, ["path"], "_w", "_off").select("path", "_off")
-    out = wins.join(offsets, "path").withColumn("position", (F.col("_off") + F.col("start")).cast("long"))
-    return out.select("path", "start", "context", "target", "position",
-                      F.floor(F.col("position") / F.lit(batch)).cast("long").alias("batch"))
+    offsets = keep(prefix_sum(per_file, ["path"], "_w", "_off").select("path", "_off"), "script-offsets")
+    in_context = values_in_context(lines.join(offsets, "path"), ["path", "_off"], "start", "ids", length, "pos", "target", "context")
+    return (in_context.where(F.col("pos") >= length)
+            .select("path", (F.col("pos") - length).cast("int").alias("start"), "context", "target", "_off")
+            .withColumn("position", (F.col("_off") + F.col("start")).cast("long")).drop("_off")
+            .withColumn("batch", F.floor(F.col("position") / F.lit(batch)).cast("long")))
+
+
+def _ngrams(lines: DataFrame, max_order: int = 3) -> DataFrame:
+    return count_ngrams(values_in_context(lines, ["path"], "start", "ids", max_order - 1), "value", max_order)
 
 
 def script_ngram_counts(spark: SparkSession, data_dir: str, max_order: int = 3) -> DataFrame:
     """Next-token counts and shares for contexts of 0..max_order-1 preceding tokens."""
-    ids, _ = _token_id_long(spark, data_dir)
-    return ngram_counts(ids, "path", "pos", "id", max_order)
+    return _ngrams(_encoded_lines(spark, data_dir)[0], max_order)
 
 
 def _context_key(col: str = "context"):
@@ -150,15 +162,13 @@ def script_model_loss(spark: SparkSession, data_dir: str, train_share: float = 0
     The model is fitted on the first ``train_share`` of the tokens of all files. Equal questions are answered once,
     however often they come.
     """
-    ids, vocab = _token_id_long(spark, data_dir)
-    lengths = ids.groupBy("path").agg(F.floor(F.count("*") * F.lit(train_share)).alias("cut"))
-    root = scratch_path(spark, "script-model-loss")
-    tokens = materialize(spark, lambda: preceding_values(ids.select("path", "pos", "id"), "path", "pos", "id",
-                                                         max_order - 1, "context")
-                         .join(lengths, "path").withColumn("trains", F.col("pos") < F.col("cut")), root, "tokens", "0")
-    ngrams = materialize(spark, lambda: ngram_counts(tokens.where("trains").select("path", "pos", "id"), "path", "pos",
-                                                     "id", max_order), root, "ngrams", "0")
-    held = tokens.where("NOT trains").groupBy("path", "context", F.col("id").alias("target")).agg(F.count("*").alias("times"))
+    lines, vocab = _encoded_lines(spark, data_dir)
+    cuts = keep(lines.groupBy("path").agg(F.floor(F.sum(F.size("ids")) * F.lit(train_share)).alias("cut")), "script-cuts")
+    tokens = keep(values_in_context(lines.join(cuts, "path"), ["path", "cut"], "start", "ids", max_order - 1, value="id")
+                  .select("path", "id", "prev", (F.col("pos") < F.col("cut")).alias("trains")), "script-contexts")
+    # The first tokens of a file come after tokens that train as well, so their contexts hold as they are.
+    ngrams = keep(count_ngrams(tokens.where("trains"), "id", max_order), "script-ngrams")
+    held = tokens.where("NOT trains").groupBy("path", F.col("prev").alias("context"), F.col("id").alias("target")).agg(F.count("*").alias("times"))
     size = vocab.count()
     asked = held.select("context", "target").distinct()
     known = backoff_probabilities(asked, ngrams, size, fit_backoff_weights(ngrams, size, max_order))
@@ -215,7 +225,7 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
     is continued from the likeliest tokens overall. Each text is also written to a file of its own, in a folder named
     after its prompt under ``output_dir``, by default a new ``script-texts`` folder in the checkpoint area.
     """
-    ids, vocab = _token_id_long(spark, data_dir)
+    lines, vocab = _encoded_lines(spark, data_dir)
     if prompts is None:
         asked = vocab.where(F.col("token").endswith(":")).orderBy(F.col("n").desc(), "id").limit(3).select(
             F.col("token").alias("prompt"), "id")
@@ -223,7 +233,7 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
         asked = (spark.createDataFrame([(p,) for p in prompts], "prompt string").distinct()
                  .join(vocab.select(F.col("token").alias("prompt"), "id"), "prompt", "left"))
     generated = generate_ids(asked.select("prompt", F.array("id").alias("ids")),
-                             ngram_counts(ids, "path", "pos", "id", 3), length, k, seed)
+                             _ngrams(lines), length, k, seed)
     new = decode_ids(generated.select("prompt", F.slice("ids", 2, length).alias("ids")), vocab, key="prompt")
     words = F.concat(F.array("prompt"), F.coalesce("tokens", F.array().cast("array<string>")))
     texts = generated.select("prompt").join(new, "prompt", "left").select("prompt", words.alias("tokens"))
@@ -236,9 +246,7 @@ def script_generation(spark: SparkSession, data_dir: str, prompts: list[str] | N
 
 def script_detokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's tokens joined back into readable text, marks restored without spaces."""
-    tokens = script_tokens(spark, data_dir)
-    seq = gather_sequence(tokens, "path", "pos", "token", "tokens")
-    return seq.select("path", detokenize("tokens").alias("text"))
+    return _whole_files(_placed_lines(spark, data_dir), "tokens").select("path", detokenize("tokens").alias("text"))
 
 
 def _words():

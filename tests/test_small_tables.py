@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gristmill.functions import text
 from gristmill.functions.arrays import argmax, log_sum_exp, softmax_at
 from gristmill.functions.text import clean_tokens, detokenize, punctuation_tokens
 from gristmill.operators import corpus, models, profile, sequences
@@ -60,6 +62,35 @@ def test_term_counts_and_capped_vocabulary(spark):
     assert [(r.token, r.id) for r in corpus.capped_vocabulary(counts, size=4).orderBy("id").collect()] == [("b", 2), ("a", 3)]
 
 
+@pytest.mark.parametrize("block", [3, 5, 1000])
+def test_values_keep_their_context_across_pieces_and_blocks(spark, block):
+    sizes, rows, values = [1, 4, 1, 1, 9, 2, 3, 1], [], {"a": [], "b": []}
+    for k in values:
+        for n in sizes[::-1 if k == "b" else 1]:
+            piece = [100 + len(values[k]) + i for i in range(n)]
+            rows.append((k, len(values[k]), piece))
+            values[k] += piece
+    pieces = spark.createDataFrame(rows, "k string, start long, v array<int>")
+    got = sequences.values_in_context(pieces, ["k"], "start", "v", 3, block=block).collect()
+    assert sorted((r.k, r.pos, r.value, r.prev) for r in got) == [
+        (k, i, v, own[max(0, i - 3):i]) for k, own in values.items() for i, v in enumerate(own)]
+
+
+def test_each_different_token_is_changed_once():
+    seen = []
+    lists = pa.array([["x"], ["a", "b", "a"], None, [], ["b", None]], pa.list_(pa.string()))[1:]
+    got = text.map_tokens(lists, lambda t: seen.append(t) or t.upper(), pa.string())
+    assert got.to_pylist() == [["A", "B", "A"], None, [], ["B", None]] and sorted(seen) == ["a", "b"]
+
+
+def test_large_vocabularies_are_joined(spark, monkeypatch):
+    pieces = spark.createDataFrame([(0, ["b", "a", "b"]), (3, ["c"])], "place long, tokens array<string>")
+    words = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "token string, id int")
+    for entries in (10, 2):
+        monkeypatch.setattr(corpus, "BROADCAST_ENTRIES", entries)
+        assert {r.place: r.ids for r in corpus.encode_tokens(pieces, words, "place").collect()} == {0: [1, 0, 1], 3: [2]}
+
+
 @pytest.mark.parametrize("block", [2, 1000])
 def test_preceding_values_across_blocks(spark, block):
     rows = [(k, i, 10 * i) for k, n in (("one", 9), ("two", 1)) for i in range(n)]
