@@ -104,11 +104,12 @@ def stem_tokens(s: pa.Array) -> pa.Array:
 def clean_tokens(c, stop_words=None, separator: str = "") -> Column:
     """Markup removal, word tokens, stop-word removal and stemming, in that order.
 
-    The same expression serves training and scoring, so both see identical tokens.
+    The same expression serves training and scoring, so both see identical tokens. It is declared
+    non-deterministic, so that Spark doesn't clean every text a second time to filter on the result.
     """
     ship_package()
     words = english_stop_words() if stop_words is None else tokenize_words(stop_words)
-    return stem_tokens(remove_words(word_tokens(strip_markup(c, separator)), words))
+    return stem_tokens.asNondeterministic()(remove_words(word_tokens(strip_markup(c, separator)), words))
 
 
 # The ten punctuation marks of script text and their token names, in the order applied.

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gristmill.plans import sentiment as st
-from gristmill.plans.reviews import review_corpus
+from gristmill.plans.reviews import review_corpus, review_term_counts
 
 
 def test_quality_reload_and_batches(spark, small_dir, tmp_path):
@@ -34,3 +34,9 @@ def test_quality_reload_and_batches(spark, small_dir, tmp_path):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert len(joined) == scored.count()
         assert all(r.prediction == r.p for r in joined)
+
+
+def test_reviews_are_cleaned_once(spark, small_dir):
+    """One Python step decodes entities and one stems."""
+    plan = review_term_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
