@@ -35,17 +35,17 @@ class Network:
         return sum((unit(w) * F.lit(float(u)) for w, u in zip(self.hidden.T, self.out)), F.lit(0.0))
 
 
-def _sums(blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], net: Network) -> np.ndarray:
+def _sums(blocks: Iterable[tuple[np.ndarray, np.ndarray, int]], net: Network) -> np.ndarray:
     """Gradient sums over training rows, then squared error and number of training and of held-out rows."""
-    slopes, errors = np.zeros(net.hidden.size + net.out.size), np.zeros(4)
-    for x, y, trains in blocks:
-        hidden = 1 / (1 + np.exp(-np.clip(x @ net.hidden, -500, 500)))
-        miss = hidden @ net.out - y
-        for i, own in enumerate((trains, ~trains)):
-            errors[2 * i:2 * i + 2] += (miss[own] ** 2).sum(), own.sum()
-        back = np.where(trains, miss, 0.0)
-        slopes += np.concatenate([(x.T @ (back[:, None] * net.out * hidden * (1 - hidden))).ravel(), hidden.T @ back])
-    return np.concatenate([slopes, errors])
+    inner, outer, errors = np.zeros(net.hidden.shape), np.zeros(len(net.out)), np.zeros(4)
+    for x, y, own in blocks:
+        hidden = 1 / (1 + np.exp(-np.clip(net.hidden.T @ x, -500, 500)))
+        miss = net.out @ hidden - y
+        errors += miss[:own] @ miss[:own], own, miss[own:] @ miss[own:], len(miss) - own
+        hidden, miss = hidden[:, :own], miss[:own]
+        outer += hidden @ miss
+        inner += x[:, :own] @ (hidden * (1 - hidden) * miss).T
+    return np.concatenate([(inner * net.out).ravel(), outer, errors])
 
 
 def _step(net: Network, sums: np.ndarray, rate: float) -> tuple[Network, tuple[float, float | None]]:
@@ -56,10 +56,26 @@ def _step(net: Network, sums: np.ndarray, rate: float) -> tuple[Network, tuple[f
     return new, (float(error / n), float(held_error / held) if held else None)
 
 
-def _read(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for x, y, trains in zip(*(c.to_pylist() for c in batch.columns)):
-            yield np.frombuffer(x).reshape(-1, width), np.frombuffer(y), np.frombuffer(trains, bool)
+_BLOCK = "slots binary, flags binary, numbers binary, y binary, own long"
+
+
+def _pack(x: np.ndarray, y: np.ndarray, trains: np.ndarray) -> tuple[bytes, bytes, bytes, bytes, int]:
+    """Rows as a block, training rows first. Inputs that are only 0 or 1 take a bit for each row."""
+    order = np.argsort(~trains, kind="stable")
+    columns = x[order].T
+    slots = ((columns == 0) | (columns == 1)).all(1)
+    flags = np.packbits(columns[slots].astype(bool), axis=1)
+    return slots.tobytes(), flags.tobytes(), columns[~slots].tobytes(), y[order].tobytes(), int(trains.sum())
+
+
+def _unpack(block: tuple[bytes, bytes, bytes, bytes, int]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Inputs by column and row, targets, and how many of the rows are for training; those come first."""
+    slots, flags, numbers, y, own = block
+    slots, y = np.frombuffer(slots, bool), np.frombuffer(y)
+    x, width = np.empty((len(slots), len(y))), -(-len(y) // 8)
+    x[slots] = np.unpackbits(np.frombuffer(flags, np.uint8).reshape(slots.sum(), width), axis=1, count=len(y))
+    x[~slots] = np.frombuffer(numbers).reshape(-1, len(y))
+    return x, y, own
 
 
 def fit_network(rows: DataFrame, start: Network, steps: int, rate: float, trains: Column, features: str = "features",
@@ -73,16 +89,19 @@ def fit_network(rows: DataFrame, start: Network, steps: int, rate: float, trains
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y, own = batch.columns
-            parts = [np.asarray(x.flatten()).tobytes(), y.to_numpy().tobytes(), np.asarray(own.to_pylist(), bool).tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], ["x", "y", "trains"])
+            if batch.num_rows:
+                x, y, own = batch.columns
+                block = _pack(x.flatten().to_numpy().reshape(-1, width), y.to_numpy(), np.asarray(own.to_pylist(), bool))
+                yield pa.RecordBatch.from_arrays([pa.array([part]) for part in block],
+                                                 ["slots", "flags", "numbers", "y", "own"])
 
     blocks = (rows.select(features, F.col(target).cast("double"), trains.alias("trains"))
-              .mapInArrow(pack, "x binary, y binary, trains binary").persist(StorageLevel.MEMORY_AND_DISK))
+              .mapInArrow(pack, _BLOCK).persist(StorageLevel.MEMORY_AND_DISK))
 
     def all_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, net, curve = list(_read(batches, width)), start, []
-        while len(curve) <= steps and any(own.any() for _, _, own in held):
+        held = [_unpack(block) for batch in batches for block in zip(*(c.to_pylist() for c in batch.columns))]
+        net, curve = start, []
+        while len(curve) <= steps and any(own for _, _, own in held):
             new, errors = _step(net, _sums(held, net), rate)
             curve.append(errors)
             net = new if len(curve) <= steps else net
@@ -95,16 +114,16 @@ def fit_network(rows: DataFrame, start: Network, steps: int, rate: float, trains
         flat, curve = np.array(found["net"]), list(zip(found["own"], found["held"]))
         net = Network(flat[:start.hidden.size].reshape(start.hidden.shape), flat[start.hidden.size:])
     else:
+        # Thousands of short jobs: a cached RDD needs no new query plan for each.
+        held = blocks.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
         net, curve = start, []
         while len(curve) <= steps:
-            def one_step(batches: Iterator[pa.RecordBatch], now: Network = net) -> Iterator[pa.RecordBatch]:
-                yield pa.RecordBatch.from_arrays([pa.array([_sums(_read(batches, width), now).tobytes()])], ["sums"])
-
-            total = sum(np.frombuffer(r["sums"]) for r in blocks.mapInArrow(one_step, "sums binary").toLocalIterator())
+            total = sum(held.mapPartitions(lambda part, now=net: [_sums(map(_unpack, part), now)]).collect())
             if not total[-3]:
                 break
             new, errors = _step(net, total, rate)
             curve.append(errors)
             net = new if len(curve) <= steps else net
+        held.unpersist()
     blocks.unpersist()
     return net, curve

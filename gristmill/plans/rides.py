@@ -155,7 +155,7 @@ def train_demand_network(spark: SparkSession, data_dir: str, steps: int = 3500,
     rows = ride_feature_table(spark, data_dir, stats_path=f"{folder}/statistics").where(F.col("split") != "test")
     i, j = np.arange(INPUTS)[:, None], np.arange(HIDDEN)
     start = Network(np.cos(HIDDEN * i + j + 1) * np.sqrt(2 / INPUTS), np.cos(j + 1) * np.sqrt(2 / HIDDEN))
-    ordered = mx.canonical_layout(rows.select("instant", "features", "target", "split"), "instant")
+    ordered = mx.canonical_layout(rows.select("instant", "features", "target", "split"), "instant", width=INPUTS)
     net, curve = fit_network(ordered, start, steps, RATE, F.col("split") == "train")
     weights = [(net.hidden.tolist(), net.out.tolist())]
     spark.createDataFrame(weights, "hidden array<array<double>>, out array<double>").write.mode("overwrite").parquet(

@@ -30,3 +30,15 @@ def test_steps_equal_a_plain_loop(spark, parts):
     assert np.allclose([r.p for r in scored], 1 / (1 + np.exp(-np.array([r.features for r in scored]) @ w)) @ u)
     nothing = fit_network(table.withColumn("own", F.lit(False)), Network(w, u), 8, 0.5, F.col("own"))
     assert nothing[1] == [] and np.array_equal(nothing[0].hidden, w)
+
+
+def test_a_step_adds_up_all_partitions_in_one_job(spark):
+    table = spark.range(0, 60, 1, 6).selectExpr("array(double(id % 2), double(id)) AS features", "double(id % 3) AS target")
+    spark.sparkContext.setJobGroup("gradient-steps", "one job for each step")
+    try:
+        _, curve = fit_network(table, Network(np.full((2, 3), 0.1), np.ones(3)), 8, 0.1, F.lit(True))
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("gradient-steps")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(curve) == 9 and all(held is None for _, held in curve)
+    assert 9 <= len(jobs) < 18
