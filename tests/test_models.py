@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import Imputer
 from pyspark.sql import functions as F
 
 from gristmill.operators import models as mx
@@ -82,3 +83,18 @@ def test_ride_trees_are_fitted_on_parts_of_bounded_size(spark, monkeypatch):
                                         "transform(sequence(1, 56), i -> double((id + i) % 5)) AS features").coalesce(1)
     _, data = rides._fit_gbt(table, max_iter=1, depth=2)
     assert data.rdd.getNumPartitions() == 4 and data.count() == 200
+
+
+def test_grid_search_learns_vectors_once_for_each_fold(spark, monkeypatch):
+    numbers = [f"double(id % {i + 2}) AS {c}" for i, c in enumerate(wm.NUMERIC)]
+    levels = [f"string(id % {i % 3 + 2}) AS {c}" for i, c in enumerate(wm.CATEGORIES)]
+    table = spark.range(60).selectExpr("id", "int(id % 2) AS label", "if(id < 50, 'train', 'validation') AS split",
+                                       *numbers, *levels)
+    fitted, fit = [], Imputer._fit
+    monkeypatch.setattr(wm, "_features_frame", lambda *_: table)
+    monkeypatch.setattr(Imputer, "_fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    found = wm.water_point_grid_search(spark, "", trees=(2, 12), depths=(4,), folds=2).collect()
+    assert len(fitted) == 3  # two folds and the last fit on all training rows
+    best = [r for r in found if r.best]
+    assert len(found) == 2 and len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in found)
+    assert [r.validation_accuracy is not None for r in found] == [r.best for r in found]
